@@ -102,7 +102,7 @@ class Warehouse:
         return out
 
     def append_supplier_extracts(self, only: dt.date | None = None,
-                                 up_to: dt.date | None = None) -> list[int]:
+                                 up_to: dt.date | None = None, feed: DataFrame | None = None) -> list[int]:
         """Append one batch per not-yet-applied extract, in ascending date order.
 
         Every feed row of an extract becomes a version. Keys continue after
@@ -114,7 +114,8 @@ class Warehouse:
         """
         self.ensure_dimension("supplier")
         applied = self.applied_extracts()
-        versions = feed_versions(self.landing.supplier_changes, self.landing.reference_codes)
+        raw = self.landing.supplier_changes if feed is None else feed
+        versions = feed_versions(raw, self.landing.reference_codes)
         if only is not None:
             versions = versions.where(F.col("ExtractDate") == F.lit(only))
         if up_to is not None:

@@ -119,6 +119,10 @@ class Landing:
     def table(self, table: str) -> DataFrame:
         return typed(self.spark.read.parquet(self.path(table)), table)
 
+    def path_table(self, table: str) -> DataFrame:
+        """The raw rows exactly as stored (no casts)."""
+        return self.spark.read.parquet(self.path(table))
+
     def with_folder_date(self, table: str) -> DataFrame:
         """The raw rows plus ``FilePathDate``, the date of their landing folder."""
         df = self.table(table)
