@@ -39,15 +39,20 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def lookup(base: DataFrame, table: DataFrame, base_key: str, table_key: str,
-           columns: dict[str, str], max_rows: int = BROADCAST_ROWS) -> DataFrame:
+           columns: dict[str, str], small: bool | None = None, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Left-join ``table`` on ``base_key = table_key`` adding ``columns``.
 
     ``columns`` maps a column of ``table`` to its name in the output. A miss
-    (or a NULL key) gives NULLs.
+    (or a NULL key) gives NULLs. ``small`` is the caller's already checked
+    answer to "does ``table`` fit the broadcast bound?"; when it is not
+    given, the reduced side is counted here (at most ``max_rows + 1`` rows).
     """
     side = one_per_key(table.select(F.col(table_key).alias("_lk"),
                                     *[F.col(src).alias(dst) for src, dst in columns.items()]), "_lk")
-    side = bounded_broadcast(side, max_rows)
+    if small is None:
+        side = bounded_broadcast(side, max_rows)
+    elif small:
+        side = F.broadcast(side)
     return base.join(side, base[base_key] == side["_lk"], "left").drop("_lk")
 
 
@@ -56,9 +61,10 @@ def code_table(codes: DataFrame, code_set: str) -> DataFrame:
     return codes.where(F.col("code_set") == F.lit(code_set)).select("code_id", "code_name")
 
 
-def code_lookup(base: DataFrame, codes: DataFrame, code_set: str, base_key: str, name: str) -> DataFrame:
+def code_lookup(base: DataFrame, codes: DataFrame, code_set: str, base_key: str, name: str,
+                small: bool | None = None) -> DataFrame:
     """Add ``name`` = the code name of ``base_key`` within ``code_set``, else NULL."""
-    return lookup(base, code_table(codes, code_set), base_key, "code_id", {"code_name": name})
+    return lookup(base, code_table(codes, code_set), base_key, "code_id", {"code_name": name}, small)
 
 
 def chain(base: DataFrame, steps: Sequence[tuple[DataFrame, str, str, dict[str, str]]]) -> DataFrame:

@@ -43,31 +43,31 @@ def geography(landing: Landing) -> DataFrame:
     countries = landing.countries
     out = lookup(cities, provinces, "state_province_id", "state_province_id", {
         "state_province_code": "state_province_code", "state_province_name": "state_province_name",
-        "sales_territory": "sales_territory", "country_id": "country_id"})
+        "sales_territory": "sales_territory", "country_id": "country_id"}, landing.is_small("state_provinces"))
     out = lookup(out, countries, "country_id", "country_id", {
         "country_name": "country_name", "continent": "continent", "region": "region",
-        "subregion": "subregion"})
+        "subregion": "subregion"}, landing.is_small("countries"))
     return out.drop("state_province_id", "country_id")
 
 
-def _customer_codes(df: DataFrame, codes: DataFrame) -> DataFrame:
-    df = code_lookup(df, codes, "customer_category", "customer_category_id", "CustomerCategoryName")
-    df = code_lookup(df, codes, "buying_group", "buying_group_id", "BuyingGroupName")
-    return code_lookup(df, codes, "delivery_method", "delivery_method_id", "DeliveryMethodName")
+def _customer_codes(df: DataFrame, landing: Landing) -> DataFrame:
+    codes, small = landing.reference_codes, landing.is_small("reference_codes")
+    df = code_lookup(df, codes, "customer_category", "customer_category_id", "CustomerCategoryName", small)
+    df = code_lookup(df, codes, "buying_group", "buying_group_id", "BuyingGroupName", small)
+    return code_lookup(df, codes, "delivery_method", "delivery_method_id", "DeliveryMethodName", small)
 
 
 def flatten_customers(landing: Landing) -> DataFrame:
     """One wide row per customer: delivery geography, contact, category, group, method."""
-    codes = landing.reference_codes
     base = landing.customer_accounts
     df = lookup(base, geography(landing), "delivery_city_id", "city_id", {
         "city_name": "CityNameDelivery", "state_province_code": "StateProvinceCodeDelivery",
         "state_province_name": "StateProvinceNameDelivery", "sales_territory": "SalesTerritoryDelivery",
         "country_name": "CountryDelivery", "continent": "ContinentDelivery", "region": "RegionDelivery",
-        "subregion": "SubregionDelivery"})
+        "subregion": "SubregionDelivery"}, landing.is_small("cities"))
     df = lookup(df, landing.contact_people, "primary_contact_person_id", "person_id",
-                {"full_name": "PrimaryContactPersonName"})
-    df = _customer_codes(df, codes)
+                {"full_name": "PrimaryContactPersonName"}, landing.is_small("contact_people"))
+    df = _customer_codes(df, landing)
     return df.select(
         F.col("customer_id").alias("CustomerID"), F.col("customer_name").alias("CustomerName"),
         F.col("account_opened_date").alias("AccountOpenedDate"), F.col("credit_limit").alias("CreditLimit"),
@@ -82,20 +82,20 @@ def supplier_details(landing: Landing) -> DataFrame:
     sup = landing.purchasing_suppliers.select("supplier_id", "supplier_name", "payment_days",
                                               "supplier_category_id")
     sup = code_lookup(sup, landing.reference_codes, "supplier_category", "supplier_category_id",
-                      "supplier_category_name")
+                      "supplier_category_name", landing.is_small("reference_codes"))
     return sup.drop("supplier_category_id")
 
 
 def flatten_stock_items(landing: Landing) -> DataFrame:
     """One wide row per stock item: package names, colour, supplier and its category."""
-    codes = landing.reference_codes
+    codes, small = landing.reference_codes, landing.is_small("reference_codes")
     df = landing.stock_items
-    df = code_lookup(df, codes, "package_type", "unit_package_id", "PackageTypeNameUnit")
-    df = code_lookup(df, codes, "package_type", "outer_package_id", "PackageTypeNameOuter")
-    df = code_lookup(df, codes, "color", "color_id", "ColorName")
+    df = code_lookup(df, codes, "package_type", "unit_package_id", "PackageTypeNameUnit", small)
+    df = code_lookup(df, codes, "package_type", "outer_package_id", "PackageTypeNameOuter", small)
+    df = code_lookup(df, codes, "color", "color_id", "ColorName", small)
     df = lookup(df, supplier_details(landing), "supplier_id", "supplier_id", {
         "supplier_name": "SupplierName", "payment_days": "SupplierPaymentDays",
-        "supplier_category_name": "SupplierCategoryName"})
+        "supplier_category_name": "SupplierCategoryName"}, landing.is_small("purchasing_suppliers"))
     return df.select(
         F.col("stock_item_id").alias("StockItemID"), F.col("stock_item_name").alias("StockItemName"),
         F.col("lead_time_days").alias("LeadTimeDays"), F.col("tax_rate").alias("TaxRate"),
@@ -109,8 +109,9 @@ def customer_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM)
     df = lookup(landing.customer_accounts, geography(landing), "delivery_city_id", "city_id", {
         "city_name": "DeliveryCityName", "state_province_name": "DeliveryStateProvinceName",
         "sales_territory": "DeliverySalesTerritory", "country_name": "DeliveryCountry",
-        "continent": "DeliveryContinent", "region": "DeliveryRegion", "subregion": "DeliverySubregion"})
-    df = _customer_codes(df, landing.reference_codes)
+        "continent": "DeliveryContinent", "region": "DeliveryRegion", "subregion": "DeliverySubregion"},
+        landing.is_small("cities"))
+    df = _customer_codes(df, landing)
     return df.select(
         F.col("customer_id").alias("CustomerID"), F.col("customer_name").alias("CustomerName"),
         "CustomerCategoryName", "BuyingGroupName", "DeliveryMethodName", "DeliveryCityName",
@@ -120,9 +121,9 @@ def customer_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM)
 
 def stock_item_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM) -> DataFrame:
     """Stock item dimension rows without keys; the dimension carries no supplier."""
-    codes = landing.reference_codes
-    df = code_lookup(landing.stock_items, codes, "color", "color_id", "ColorName")
-    df = code_lookup(df, codes, "package_type", "outer_package_id", "OuterPackageTypeName")
+    codes, small = landing.reference_codes, landing.is_small("reference_codes")
+    df = code_lookup(landing.stock_items, codes, "color", "color_id", "ColorName", small)
+    df = code_lookup(df, codes, "package_type", "outer_package_id", "OuterPackageTypeName", small)
     return df.select(
         F.col("stock_item_id").alias("StockItemID"), F.col("stock_item_name").alias("StockItemName"),
         F.col("lead_time_days").alias("LeadTimeDays"), "ColorName", "OuterPackageTypeName",
@@ -132,7 +133,7 @@ def stock_item_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FRO
 def supplier_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM) -> DataFrame:
     """Supplier dimension rows without keys, first batch."""
     df = code_lookup(landing.purchasing_suppliers, landing.reference_codes, "supplier_category",
-                     "supplier_category_id", "SupplierCategoryName")
+                     "supplier_category_id", "SupplierCategoryName", landing.is_small("reference_codes"))
     return df.select(
         F.col("supplier_id").alias("SupplierID"), F.col("supplier_name").alias("SupplierName"),
         "SupplierCategoryName", F.lit(valid_from).alias("ValidFromDate"))

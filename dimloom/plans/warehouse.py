@@ -93,13 +93,8 @@ class Warehouse:
     # ----- supplier history --------------------------------------------------
     def applied_extracts(self) -> dict[str, int]:
         """Extract date (text) → batch number, for every stored supplier batch."""
-        path = self.dim_path("supplier")
-        out = {}
-        for n in lake.batch_numbers(self.spark, path):
-            note = lake.batch_note(self.spark, path, n)
-            if note and note != INITIAL_NOTE:
-                out[note] = n
-        return out
+        notes = lake.batch_notes(self.spark, self.dim_path("supplier"))
+        return {note: n for n, note in notes.items() if note != INITIAL_NOTE}
 
     def append_supplier_extracts(self, only: dt.date | None = None,
                                  up_to: dt.date | None = None, feed: DataFrame | None = None) -> list[int]:

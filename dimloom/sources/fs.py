@@ -60,37 +60,24 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself (staging or a replaced day)."""
+    """Delete a staging folder this process created itself in the same run."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+def glob_names(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """(parent folder name, file name) of every path matching ``pattern``, in one listing."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return [(st.getPath().getParent().getName(), st.getPath().getName()) for st in found]
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
+def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+    fs.create(p, True).close()
 
 
 def staging_path(parent: str, label: str) -> str:

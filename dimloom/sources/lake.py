@@ -2,9 +2,10 @@
 
 Dimension: ``<dim>/01/``, ``<dim>/02/`` ... each an append-only batch. A batch
 is written aside and renamed into place, so it appears whole or not at all;
-an existing batch number is never replaced. A batch may carry a small
-``_SOURCE`` note (for example the extract date it applied), stored inside the
-batch folder so note and rows appear together.
+an existing batch number is never replaced. A batch may carry a short note
+(for example the extract date it applied) as the name of an empty
+``_SOURCE=<note>`` file inside the batch folder, so note and rows appear
+together and all notes of a dimension are read with one listing.
 
 Fact: ``<fact>/SalesOrderPathDate=yyyy-MM-dd/`` per day. A day load replaces
 exactly its own folder; other days are untouched.
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from dimloom.sources import fs
 
-NOTE_FILE = "_SOURCE"
+NOTE_PREFIX = "_SOURCE="
 
 
 class BatchExistsError(FileExistsError):
@@ -36,8 +37,19 @@ def batch_numbers(spark: SparkSession, dim_path: str) -> list[int]:
     return sorted(int(n) for n in fs.child_dirs(spark, dim_path) if n.isdigit())
 
 
-def batch_note(spark: SparkSession, dim_path: str, number: int) -> str | None:
-    return fs.read_text(spark, f"{dim_path}/{batch_name(number)}/{NOTE_FILE}")
+def batch_notes(spark: SparkSession, dim_path: str) -> dict[int, str]:
+    """Batch number → note, for every complete batch that carries one."""
+    out = {}
+    for folder, name in fs.glob_names(spark, f"{dim_path}/*/{NOTE_PREFIX}*"):
+        if folder.isdigit():
+            out[int(folder)] = name[len(NOTE_PREFIX):]
+    return out
+
+
+def _write_note(spark: SparkSession, folder: str, note: str) -> None:
+    if "/" in note or not note:
+        raise ValueError(f"a batch note must be short text without '/': {note!r}")
+    fs.touch(spark, f"{folder}/{NOTE_PREFIX}{note}")
 
 
 def read_batches(spark: SparkSession, dim_path: str, schema: T.StructType,
@@ -68,7 +80,7 @@ def write_batch(df: DataFrame, dim_path: str, number: int, schema: T.StructType,
     staging = fs.staging_path(dim_path, batch_name(number))
     out.write.parquet(staging)
     if note is not None:
-        fs.write_text(spark, f"{staging}/{NOTE_FILE}", note)
+        _write_note(spark, staging, note)
     fs.rename(spark, staging, target)
     return target
 
@@ -95,7 +107,7 @@ def write_batches(df: DataFrame, dim_path: str, batch_col: str, schema: T.Struct
         src = f"{staging}/_batch={n}"
         if not fs.exists(spark, src):
             fs.mkdirs(spark, src)
-        fs.write_text(spark, f"{src}/{NOTE_FILE}", notes[n])
+        _write_note(spark, src, notes[n])
         fs.rename(spark, src, f"{dim_path}/{batch_name(n)}")
     fs.delete_own(spark, staging)
     return numbers

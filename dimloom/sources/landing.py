@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimloom.operators.lookups import BROADCAST_ROWS
 from dimloom.schemas import struct
 from dimloom.functions.paths import (
     CHANGES_FOLDER_MARKER,
@@ -112,6 +113,18 @@ class Landing:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._small: dict[str, bool] = {}
+
+    def is_small(self, table: str) -> bool:
+        """Whether ``table`` fits the broadcast bound, checked once per table.
+
+        Any lookup side derived from the table by filters, projections or
+        one-row-per-key reduction is no larger, so one bounded count covers
+        every lookup against it.
+        """
+        if table not in self._small:
+            self._small[table] = self.table(table).limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+        return self._small[table]
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
