@@ -289,7 +289,8 @@ def orders_in_folder(spark: SparkSession, landing_dir: str, day: dt.date = SAMPL
 def lines_by_category_package(spark: SparkSession, landing_dir: str) -> DataFrame:
     src = landing(spark, landing_dir)
     return reports.lines_by_category_package(src.sales_order_lines, src.sales_orders,
-                                             dimensions.flatten_customers(src), dimensions.flatten_stock_items(src))
+                                             dimensions.flatten_customers(src), dimensions.flatten_stock_items(src),
+                                             src.is_small("customer_accounts"), src.is_small("stock_items"))
 
 
 # ----- star-schema reports ---------------------------------------------------------

@@ -95,10 +95,25 @@ def orders_in_folder(folder_orders: DataFrame) -> DataFrame:
     return orders_per_year(folder_orders)
 
 
+def _maybe_broadcast(df: DataFrame, small: bool | None) -> DataFrame:
+    if small is None:
+        return bounded_broadcast(df)
+    return F.broadcast(df) if small else df
+
+
 def lines_by_category_package(lines: DataFrame, orders: DataFrame, customers_flat: DataFrame,
-                              items_flat: DataFrame) -> DataFrame:
-    cust = bounded_broadcast(customers_flat.select(F.col("CustomerID").alias("_cid"), "CustomerCategoryName"))
-    items = bounded_broadcast(items_flat.select(F.col("StockItemID").alias("_sid"), "PackageTypeNameUnit"))
+                              items_flat: DataFrame, small_customers: bool | None = None,
+                              small_items: bool | None = None) -> DataFrame:
+    """Line totals per customer category and unit package type.
+
+    ``small_customers``/``small_items`` carry an earlier size check of the
+    tables the flattened views come from (one row per customer and per item),
+    so the views are not run once more just to be counted.
+    """
+    cust = _maybe_broadcast(customers_flat.select(F.col("CustomerID").alias("_cid"), "CustomerCategoryName"),
+                            small_customers)
+    items = _maybe_broadcast(items_flat.select(F.col("StockItemID").alias("_sid"), "PackageTypeNameUnit"),
+                             small_items)
     l = lines.select("order_id", "stock_item_id", "quantity", "unit_price")
     l = l.join(items, l["stock_item_id"] == items["_sid"], "inner")
     o = orders.select(F.col("order_id").alias("_oid"), "customer_id")
