@@ -1,77 +1,58 @@
 """Gap-free surrogate keys without a single-partition window.
 
 ``row_number() OVER (ORDER BY id)`` moves every row into one task. Here the
-rows are cut into buckets by an order-preserving function of the leading
-sort column (bounds come from approximate quantiles, so buckets are roughly
-even), each bucket is counted, the counts become running offsets, and the
-key is offset + row number within the bucket. The result equals the global
-row number for any partitioning of the input.
+rows are range-partitioned on the whole sort key and sorted within each
+partition; Spark samples the full composite key for the range bounds, so
+even a leading value that holds a third of all rows is spread over several
+partitions. The sorted partitions are checkpointed to the shared folder, so
+the two passes below see exactly the same partitions (range bounds come from
+a sample and could differ if recomputed). Each row's position inside its
+partition comes from ``monotonically_increasing_id`` (partition index in the
+upper bits, row index below); partition sizes become running offsets in a
+table of one row per partition, which is broadcast back. The key is
+offset + position + 1, equal to the global row number for any partitioning.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_BUCKET = "_key_bucket"
-_LEAD = "_key_lead"
-_OFFSET = "_key_offset"
+from dimloom.session import shared_dir
 
-# Quantile grid used to place bucket bounds; the bucket table that is
-# broadcast back is at most this many rows.
-MAX_BUCKETS = 1024
+_ID = "_key_mid"
+_PART = "_key_part"
+_POS = "_key_pos"
+_OFFSET = "_key_offset"
+_ROW_BITS = 33
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """An order-preserving number for the leading sort column."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("bigint")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")) if isinstance(dtype, T.TimestampNTZType) else F.unix_micros(c)
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return c.cast("bigint")
-    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return c.cast("double")
-    raise TypeError(f"leading key column {name} must be numeric or a date, not {dtype}")
+def _order(cols: list[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in cols]
 
 
 def assign_keys(df: DataFrame, order_by: list[str], key: str, start_after: int = 0,
-                rows_per_bucket: int = 2_000_000) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Add ``key`` = ``start_after`` + 1..N in ascending ``order_by`` (nulls first).
 
     Rows equal in every ``order_by`` column take consecutive keys in either
-    order. Costs one aggregate pass for the bucket bounds and counts.
+    order. ``partitions`` defaults to ``spark.sql.shuffle.partitions``; the
+    offset table has one row per partition, which bounds what is broadcast.
     """
-    lead = _as_number(df, order_by[0])
-    tagged = df.withColumn(_LEAD, lead)
-    grid = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    stats = tagged.agg(F.count(F.lit(1)).alias("n"),
-                       F.percentile_approx(_LEAD, grid, 10_000).alias("q")).first()
-    n, quantiles = stats["n"], stats["q"] or []
-    buckets = max(1, min(MAX_BUCKETS, -(-n // rows_per_bucket)))
-    step = MAX_BUCKETS / buckets
-    bounds = sorted({quantiles[int(i * step) - 1] for i in range(1, buckets)} - {None})
-    if bounds:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        # Number of bounds strictly below the value: monotone in the value,
-        # and NULL (no bound compares true) lands in the first bucket.
-        bucket = F.size(F.filter(arr, lambda b: b < F.col(_LEAD)))
-    else:
-        bucket = F.lit(0)
-    tagged = tagged.withColumn(_BUCKET, bucket)
-
-    counts = tagged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_BUCKET, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias(_OFFSET))
-
-    within = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    # The offset table has at most MAX_BUCKETS rows, so broadcasting it is safe.
-    return (tagged.join(F.broadcast(offsets), _BUCKET)
-            .withColumn(key, (F.lit(start_after) + F.col(_OFFSET) + F.row_number().over(within)).cast("bigint"))
-            .drop(_BUCKET, _LEAD, _OFFSET))
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (df.repartitionByRange(n, *_order(order_by)).sortWithinPartitions(*_order(order_by))
+               .checkpoint(eager=True))
+    tagged = (ordered.withColumn(_ID, F.monotonically_increasing_id())
+              .withColumn(_PART, F.shiftright(F.col(_ID), _ROW_BITS))
+              .withColumn(_POS, F.col(_ID).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
+    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias(_OFFSET))
+    return (tagged.join(F.broadcast(offsets), _PART)
+            .withColumn(key, (F.lit(start_after) + F.col(_OFFSET) + F.col(_POS) + 1).cast("bigint"))
+            .drop(_ID, _PART, _POS, _OFFSET))
 
 
 def max_key(df: DataFrame, key: str) -> int:

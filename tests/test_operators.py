@@ -18,7 +18,7 @@ D = dt.date
 def test_keys_are_gap_free_and_follow_order(spark):
     rows = [(i * 7 % 1000, f"n{i}") for i in range(1000)] + [(None, "null id"), (5, "n5 copy")]
     df = spark.createDataFrame(rows, "id bigint, name string").repartition(13)
-    out = assign_keys(df, ["id", "name"], "k", start_after=100, rows_per_bucket=50).collect()
+    out = assign_keys(df, ["id", "name"], "k", start_after=100, partitions=7).collect()
     keys = sorted(r.k for r in out)
     assert keys == list(range(101, 101 + len(rows)))
     ordered = [(r.id, r.name) for r in sorted(out, key=lambda r: r.k)]
@@ -27,8 +27,8 @@ def test_keys_are_gap_free_and_follow_order(spark):
 
 def test_keys_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 37 % 5000).alias("id"))
-    a = {r.id: r.k for r in assign_keys(df.repartition(3), ["id"], "k", rows_per_bucket=300).collect()}
-    b = {r.id: r.k for r in assign_keys(df.repartition(17), ["id"], "k", rows_per_bucket=1000).collect()}
+    a = {r.id: r.k for r in assign_keys(df.repartition(3), ["id"], "k", partitions=3).collect()}
+    b = {r.id: r.k for r in assign_keys(df.repartition(17), ["id"], "k", partitions=11).collect()}
     assert a == b and sorted(a.values()) == list(range(1, 5001))
 
 
@@ -100,3 +100,16 @@ def test_lookup_without_broadcast_matches_broadcast(spark):
     a = sorted(tuple(r) for r in lookup(rows, table, "k", "k", {"v": "v"}, small=True).collect())
     b = sorted(tuple(r) for r in lookup(rows, table, "k", "k", {"v": "v"}, small=False).collect())
     assert a == b and len(a) == 3000
+
+
+def test_keys_with_one_hot_leading_value(spark):
+    # A third of the rows share the leading sort value; they still number in order.
+    hot = spark.range(0, 3000).select(F.lit(1).cast("bigint").alias("g"), F.col("id").alias("v"))
+    rest = spark.range(0, 6000).select((F.col("id") % 300 + 2).alias("g"), F.col("id").alias("v"))
+    df = hot.unionByName(rest)
+    out = assign_keys(df, ["g", "v"], "k", partitions=6)
+    per_part = out.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_part) > 1
+    rows = sorted((r.k, r.g, r.v) for r in out.collect())
+    assert [k for k, _, _ in rows] == list(range(1, 9001))
+    assert [(g, v) for _, g, v in rows] == sorted((g, v) for _, g, v in rows)
