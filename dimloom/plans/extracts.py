@@ -40,6 +40,19 @@ def order_lines(spark: SparkSession, paths) -> DataFrame:
             .withColumn("FilePathDate", delimited.folder_date(F.col("file_path"), LINES_FOLDER_MARKER)))
 
 
+CHANGE_FEED_GLOB = "changes/*/Purchasing_Suppliers/*.csv"
+
+
+def supplier_changes(spark: SparkSession, paths, glob: str = CHANGE_FEED_GLOB) -> DataFrame:
+    """The supplier change feed from every extract folder.
+
+    ``FilePathDate`` is the text matched by the first wildcard of ``glob``
+    (the extract folder in the middle of the path), kept as written.
+    """
+    return (typed_by_header(spark, paths, "supplier_changes")
+            .withColumn("FilePathDate", delimited.path_segment(F.col("file_path"), glob, 1)))
+
+
 def countries(spark: SparkSession, paths) -> DataFrame:
     """Countries bound by position; the header names are not trusted."""
     return delimited.bind_by_position(delimited.read_text_columns(spark, paths), delimited.COUNTRY_POSITIONS)
@@ -60,5 +73,5 @@ def delimited_entity_counts(frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-__all__ = ["LANDING_SCHEMAS", "countries", "delimited_entity_counts", "header_of", "order_lines", "orders",
-           "state_provinces", "typed_by_header"]
+__all__ = ["CHANGE_FEED_GLOB", "LANDING_SCHEMAS", "countries", "delimited_entity_counts", "header_of", "order_lines", "orders",
+           "state_provinces", "supplier_changes", "typed_by_header"]
