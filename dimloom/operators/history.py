@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.operators.keys import assign_keys
 from dimloom.operators.lookups import bounded_broadcast
 
 OPEN_END = dt.date(2099, 1, 1)
@@ -22,13 +23,22 @@ def with_validity(dim: DataFrame, member: str, key: str, valid_from: str = "Vali
     the version with the highest key is active ('Y'), the rest 'N'. Order is
     by key, not date, so same-day or backdated versions keep their empty,
     inverted or overlapping intervals as stored.
+
+    Rather than a window per member (all versions of a busy member in one
+    task), every version gets its global position in (member, key) order
+    from the skew-safe key numbering, and is joined one-to-one with the
+    version at the next position: when that one belongs to the same member
+    it is the successor.
     """
-    by_key = Window.partitionBy(member).orderBy(F.col(key).asc())
-    newest = Window.partitionBy(member).orderBy(F.col(key).desc())
-    return (dim
-            .withColumn(valid_to, F.coalesce(F.date_sub(F.lead(valid_from, 1).over(by_key), 1),
-                                             F.lit(open_end)))
-            .withColumn(active, F.when(F.row_number().over(newest) == 1, F.lit("Y")).otherwise(F.lit("N"))))
+    pos = assign_keys(dim, [member, key], "_pos")
+    nxt = pos.select((F.col("_pos") - 1).alias("_pos"), F.col(member).alias("_next_member"),
+                     F.col(valid_from).alias("_next_from"), F.lit(True).alias("_has_next"))
+    joined = pos.join(nxt, "_pos", "left")
+    same = F.coalesce(F.col("_has_next"), F.lit(False)) & F.col("_next_member").eqNullSafe(F.col(member))
+    return (joined
+            .withColumn(valid_to, F.coalesce(F.when(same, F.date_sub(F.col("_next_from"), 1)), F.lit(open_end)))
+            .withColumn(active, F.when(same, F.lit("N")).otherwise(F.lit("Y")))
+            .select(*dim.columns, valid_to, active))
 
 
 def as_of_lookup(facts: DataFrame, history: DataFrame, fact_member: str, at: str,

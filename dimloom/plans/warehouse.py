@@ -29,6 +29,7 @@ from dimloom.operators.keys import assign_keys, max_key
 from dimloom.plans import dimensions as dims
 from dimloom.plans import facts
 from dimloom.plans.suppliers import VERSION_ORDER, feed_versions
+from dimloom.schemas import struct
 from dimloom.sources import fs, lake
 from dimloom.sources.landing import Landing, StagedExtracts
 
@@ -38,6 +39,9 @@ DIMENSIONS = {
     "supplier": (dims.build_supplier, dims.SUPPLIER_SCHEMA, "SupplierID"),
 }
 INITIAL_NOTE = "initial"
+HISTORY_SCHEMA = struct(
+    "SupplierKey bigint, SupplierID bigint, SupplierName string, SupplierCategoryName string, "
+    "ValidFromDate date, ValidToDate date, ActiveMember string")
 
 
 class Warehouse:
@@ -133,8 +137,24 @@ class Warehouse:
         return lake.write_batches(keyed, dim_path, "_batch", dims.SUPPLIER_SCHEMA, notes, sort_by="SupplierKey")
 
     def supplier_history(self, batches: list[int] | None = None) -> DataFrame:
-        """All stored supplier versions with ValidToDate and ActiveMember."""
-        return with_validity(self.dimension("supplier", batches), "SupplierID", "SupplierKey")
+        """Stored supplier versions with ValidToDate and ActiveMember.
+
+        Batches are append-only, so the history of batches 01..k never
+        changes; it is derived once per k and stored beside the dimension,
+        and later reads scan it. A set of batches that is not such a prefix
+        is derived on the fly.
+        """
+        nums = batches if batches is not None else lake.batch_numbers(self.spark, self.dim_path("supplier"))
+        if not nums:
+            return with_validity(self.dimension("supplier", []), "SupplierID", "SupplierKey")
+        last = max(nums)
+        if sorted(nums) != list(range(1, last + 1)):
+            return with_validity(self.dimension("supplier", nums), "SupplierID", "SupplierKey")
+        path = f"{self.dim_path('supplier_history')}/{lake.batch_name(last)}"
+        if not fs.exists(self.spark, path):
+            derived = with_validity(self.dimension("supplier", nums), "SupplierID", "SupplierKey")
+            lake.write_table(derived, path, sort_by="SupplierKey", range_by=["SupplierKey"])
+        return lake.read_table(self.spark, path, HISTORY_SCHEMA)
 
     def batches_up_to(self, day: dt.date) -> list[int]:
         """Batch 01 plus the batches of extracts dated on or before ``day``."""
