@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duck
-from conftest import data_dir
 from dimloom.plans import jobs
 from dimloom.plans.warehouse import Warehouse
 from dimloom.sources import lake
