@@ -45,26 +45,51 @@ def orders_per_folder_day(spark: SparkSession, orders_path: str, checkpoint: str
 
 
 def fact_sales_ingest(spark: SparkSession, wh: Warehouse, lines_path: str, orders_path: str,
-                      checkpoint: str, output: str) -> None:
+                      checkpoint: str, output: str, max_wait_days: int | None = None) -> None:
     """Append fact rows as lines and orders land, in either order.
 
     A stream-stream inner join on the order id keeps both sides in state, so
     a line waits for an order that lands later and vice versa; each pair is
     emitted once. Keys come from the stored batch-01 dimensions (static
     sides). The Parquet sink commits each micro-batch exactly once.
+
+    Without ``max_wait_days`` a row waits for its partner until the end of
+    the data, so the join state grows with the data. With it, both sides
+    carry a watermark on their landing-folder day and the join also requires
+    the two folder days to lie within ``max_wait_days`` of each other, which
+    lets Spark drop state older than that bound.
     """
     wh.ensure_initial_dimensions()
     lines = landed(spark, lines_path, "sales_order_lines").withColumn(
         FOLDER_DATE, folder_date("source_file", LINES_FOLDER_MARKER))
     orders = landed(spark, orders_path, "sales_orders").withColumn(
         FOLDER_DATE, folder_date("source_file", ORDERS_FOLDER_MARKER))
-    pairs = facts.order_pairs(lines, orders)
+    if max_wait_days is None:
+        pairs = facts.order_pairs(lines, orders)
+    else:
+        pairs = _bounded_pairs(lines, orders, max_wait_days)
     rows = facts.sales_facts(pairs, wh.dimension("customer", [1]), wh.dimension("stock_item", [1]),
                              wh.landing.stock_items, wh.dimension("supplier", [1]))
     _run(rows.writeStream.format("parquet").outputMode("append").partitionBy(facts.PATH_DATE)
          .option("path", output).option("checkpointLocation", checkpoint))
 
 
+def _bounded_pairs(lines: DataFrame, orders: DataFrame, days: int) -> DataFrame:
+    wait = f"{days} days"
+    l = (lines.select("order_line_id", "order_id", "stock_item_id", "quantity", "unit_price",
+                      F.col(FOLDER_DATE).alias("LineFolderDate"),
+                      F.col(FOLDER_DATE).cast("timestamp").alias("_lt"))
+         .withWatermark("_lt", wait))
+    o = (orders.select(F.col("order_id").alias("_oid"), "customer_id", "order_date",
+                       F.col(FOLDER_DATE).alias("OrderFolderDate"),
+                       F.col(FOLDER_DATE).cast("timestamp").alias("_ot"))
+         .withWatermark("_ot", wait))
+    cond = ((l["order_id"] == o["_oid"])
+            & (l["_lt"] >= o["_ot"] - F.expr(f"INTERVAL {days} DAYS"))
+            & (l["_lt"] <= o["_ot"] + F.expr(f"INTERVAL {days} DAYS")))
+    return l.join(o, cond, "inner").drop("_oid", "_lt", "_ot")
+
+
 def supplier_changes_to_history(spark: SparkSession, wh: Warehouse, changes_path: str, checkpoint: str) -> None:
     """Append one supplier batch per arriving extract, in arrival order.
 
