@@ -228,7 +228,8 @@ class Warehouse:
             chosen = F.col("FilePathDate").isin(chunk) if len(chunk) != (chunk[-1] - chunk[0]).days + 1 else span
             pairs = facts.same_day_pairs(self.staged.lines(chosen), self.staged.orders(chosen))
             rows = facts.sales_facts_as_of(pairs, cust, item, stock, history)
-            (rows.repartitionByRange(facts.PATH_DATE, "OrderID").write.mode("overwrite")
+            (rows.repartitionByRange(lake.write_parallelism(self.spark), facts.PATH_DATE, "OrderID")
+             .write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(facts.PATH_DATE)
              .parquet(self.fact_path(name)))
             marks = self.spark.createDataFrame([(d,) for d in chunk], "day date")

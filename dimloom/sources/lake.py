@@ -101,7 +101,8 @@ def write_batches(df: DataFrame, dim_path: str, batch_col: str, schema: T.Struct
     out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
                     F.col(batch_col).cast("int").alias("_batch"))
     if sort_by:
-        out = out.repartitionByRange("_batch", sort_by).sortWithinPartitions("_batch", sort_by)
+        out = (out.repartitionByRange(write_parallelism(spark), "_batch", sort_by)
+               .sortWithinPartitions("_batch", sort_by))
     out.write.partitionBy("_batch").parquet(staging)
     for n in numbers:
         src = f"{staging}/_batch={n}"
@@ -118,6 +119,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks for a day-partitioned write: the session's shuffle partitions.
+
+    Such a write opens one file per day a task holds. Giving the range
+    repartition an explicit count keeps adaptive execution from merging
+    small inputs into one task that would then open every day's file alone.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_table(df: DataFrame, path: str, sort_by: str | None = None,
                 partition_by: str | None = None, range_by: list[str] | None = None) -> str:
     """Write a whole table once: refuse an occupied folder, move into place."""
@@ -125,7 +136,9 @@ def write_table(df: DataFrame, path: str, sort_by: str | None = None,
     if fs.exists(spark, path):
         raise FileExistsError(f"table folder already exists: {path}")
     out = df
-    if range_by:
+    if range_by and partition_by:
+        out = out.repartitionByRange(write_parallelism(spark), *range_by)
+    elif range_by:
         out = out.repartitionByRange(*range_by)
     if sort_by:
         out = out.sortWithinPartitions(sort_by)

@@ -23,7 +23,7 @@ from dimloom.functions.paths import (
     ORDERS_FOLDER_MARKER,
     folder_date,
 )
-from dimloom.sources import fs
+from dimloom.sources import fs, lake
 
 # Declared column types of the twelve raw landing tables, in file order.
 LANDING_SCHEMAS: dict[str, str] = {
@@ -191,8 +191,12 @@ class StagedExtracts:
         # Range-partition by folder date with the id as tie-breaker: each task
         # writes a few contiguous days, and a busy day spreads over tasks.
         key = "order_id"
-        (df.repartitionByRange(FOLDER_DATE, key)
+        (df.repartitionByRange(lake.write_parallelism(self.spark), FOLDER_DATE, key)
            .write.partitionBy(FOLDER_DATE).parquet(staging))
+        if fs.exists(self.spark, f"{target}/_SUCCESS"):
+            # Another run staged the same table meanwhile; keep its copy.
+            fs.delete_own(self.spark, staging)
+            return
         if fs.exists(self.spark, target):
             raise FileExistsError(f"incomplete staging folder in the way: {target}")
         fs.rename(self.spark, staging, target)
