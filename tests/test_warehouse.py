@@ -114,3 +114,22 @@ def test_export_copies_read_back_equal(spark, small_dir):
     for table, n in out.items():
         assert n == con.execute(f"SELECT count(*) FROM {table}").fetchone()[0]
     assert len(out) == 12
+
+
+def test_approximate_customers_within_five_percent(spark, small_dir):
+    con = duck(small_dir)
+    exact = {}
+    for year, territory, n in con.execute("""
+            WITH dc AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS k FROM customer_accounts)
+            SELECT CAST(year(o.order_date) AS INTEGER), p.sales_territory, count(DISTINCT dc.k)
+            FROM sales_order_lines l JOIN sales_orders o ON o.order_id = l.order_id
+            JOIN dc ON dc.customer_id = o.customer_id
+            JOIN customer_accounts a ON a.customer_id = o.customer_id
+            LEFT JOIN cities c ON c.city_id = a.delivery_city_id
+            LEFT JOIN state_provinces p ON p.state_province_id = c.state_province_id
+            GROUP BY 1, 2""").fetchall():
+        exact[(year, territory)] = n
+    got = {(r.SalesYear, r.DeliverySalesTerritory): r.ApproxCustomers
+           for r in jobs.approx_distinct_customers_by_territory(spark, small_dir).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
