@@ -23,6 +23,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def signature(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """(path, modification time, length) of a file or folder, None if absent."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    st = fs.getFileStatus(p)
+    return (path, int(st.getModificationTime()), int(st.getLen()))
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty if it is absent)."""
     fs, p = _fs(spark, path)

@@ -97,6 +97,10 @@ FOLDER_MARKERS = {
 
 FOLDER_DATE = "FilePathDate"
 
+# Size checks already made in this application, keyed by the checked file's
+# path, modification time and length, so an unchanged table is counted once.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
 
 def schema_of(table: str) -> T.StructType:
     return struct(LANDING_SCHEMAS[table])
@@ -116,14 +120,21 @@ class Landing:
         self._small: dict[str, bool] = {}
 
     def is_small(self, table: str) -> bool:
-        """Whether ``table`` fits the broadcast bound, checked once per table.
+        """Whether ``table`` fits the broadcast bound, checked once per table file.
 
         Any lookup side derived from the table by filters, projections or
         one-row-per-key reduction is no larger, so one bounded count covers
-        every lookup against it.
+        every lookup against it, for as long as the file stays unchanged.
         """
         if table not in self._small:
-            self._small[table] = self.table(table).limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+            sig = fs.signature(self.spark, self.path(table))
+            key = (self.spark.sparkContext.applicationId, sig)
+            if sig is None or key not in _SIZE_CHECKS:
+                small = self.table(table).limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+                if sig is None:
+                    return small
+                _SIZE_CHECKS[key] = small
+            self._small[table] = _SIZE_CHECKS[key]
         return self._small[table]
 
     def path(self, table: str) -> str:
