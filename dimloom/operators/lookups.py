@@ -39,16 +39,19 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def lookup(base: DataFrame, table: DataFrame, base_key: str, table_key: str,
-           columns: dict[str, str], small: bool | None = None, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+           columns: dict[str, str], small: bool | None = None, max_rows: int = BROADCAST_ROWS,
+           unique: bool = False) -> DataFrame:
     """Left-join ``table`` on ``base_key = table_key`` adding ``columns``.
 
     ``columns`` maps a column of ``table`` to its name in the output. A miss
     (or a NULL key) gives NULLs. ``small`` is the caller's already checked
     answer to "does ``table`` fit the broadcast bound?"; when it is not
     given, the reduced side is counted here (at most ``max_rows + 1`` rows).
+    ``unique`` says ``table`` already holds one row per key, so the reduction
+    (a shuffle of the lookup side) is skipped.
     """
-    side = one_per_key(table.select(F.col(table_key).alias("_lk"),
-                                    *[F.col(src).alias(dst) for src, dst in columns.items()]), "_lk")
+    side = table.select(F.col(table_key).alias("_lk"), *[F.col(src).alias(dst) for src, dst in columns.items()])
+    side = side.where(F.col("_lk").isNotNull()) if unique else one_per_key(side, "_lk")
     if small is None:
         side = bounded_broadcast(side, max_rows)
     elif small:
@@ -61,10 +64,24 @@ def code_table(codes: DataFrame, code_set: str) -> DataFrame:
     return codes.where(F.col("code_set") == F.lit(code_set)).select("code_id", "code_name")
 
 
+def unique_codes(codes: DataFrame) -> DataFrame:
+    """One row per (code_set, code_id), the smallest name winning between conflicts.
+
+    Reduced once, every code lookup of a query filters this same frame, so
+    Spark shuffles the code table once and reuses that exchange.
+    """
+    return (codes.where(F.col("code_id").isNotNull())
+            .groupBy("code_set", "code_id").agg(F.min("code_name").alias("code_name")))
+
+
 def code_lookup(base: DataFrame, codes: DataFrame, code_set: str, base_key: str, name: str,
-                small: bool | None = None) -> DataFrame:
-    """Add ``name`` = the code name of ``base_key`` within ``code_set``, else NULL."""
-    return lookup(base, code_table(codes, code_set), base_key, "code_id", {"code_name": name}, small)
+                small: bool | None = None, unique: bool = False) -> DataFrame:
+    """Add ``name`` = the code name of ``base_key`` within ``code_set``, else NULL.
+
+    Pass ``unique=True`` with codes from ``unique_codes``.
+    """
+    return lookup(base, code_table(codes, code_set), base_key, "code_id", {"code_name": name}, small,
+                  unique=unique)
 
 
 def chain(base: DataFrame, steps: Sequence[tuple[DataFrame, str, str, dict[str, str]]]) -> DataFrame:

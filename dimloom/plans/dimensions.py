@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from dimloom.schemas import struct
 from dimloom.operators.keys import assign_keys
-from dimloom.operators.lookups import code_lookup, lookup
+from dimloom.operators.lookups import code_lookup, lookup, unique_codes
 from dimloom.sources.landing import Landing
 
 # First start date of every member of the initial batch.
@@ -50,11 +50,16 @@ def geography(landing: Landing) -> DataFrame:
     return out.drop("state_province_id", "country_id")
 
 
+def _codes(landing: Landing) -> tuple[DataFrame, bool]:
+    """The code table reduced once to one row per (set, id), and its size check."""
+    return unique_codes(landing.reference_codes), landing.is_small("reference_codes")
+
+
 def _customer_codes(df: DataFrame, landing: Landing) -> DataFrame:
-    codes, small = landing.reference_codes, landing.is_small("reference_codes")
-    df = code_lookup(df, codes, "customer_category", "customer_category_id", "CustomerCategoryName", small)
-    df = code_lookup(df, codes, "buying_group", "buying_group_id", "BuyingGroupName", small)
-    return code_lookup(df, codes, "delivery_method", "delivery_method_id", "DeliveryMethodName", small)
+    codes, small = _codes(landing)
+    df = code_lookup(df, codes, "customer_category", "customer_category_id", "CustomerCategoryName", small, True)
+    df = code_lookup(df, codes, "buying_group", "buying_group_id", "BuyingGroupName", small, True)
+    return code_lookup(df, codes, "delivery_method", "delivery_method_id", "DeliveryMethodName", small, True)
 
 
 def flatten_customers(landing: Landing) -> DataFrame:
@@ -81,18 +86,19 @@ def supplier_details(landing: Landing) -> DataFrame:
     """Supplier id → name, payment days and category name."""
     sup = landing.purchasing_suppliers.select("supplier_id", "supplier_name", "payment_days",
                                               "supplier_category_id")
-    sup = code_lookup(sup, landing.reference_codes, "supplier_category", "supplier_category_id",
-                      "supplier_category_name", landing.is_small("reference_codes"))
+    codes, small = _codes(landing)
+    sup = code_lookup(sup, codes, "supplier_category", "supplier_category_id", "supplier_category_name",
+                      small, True)
     return sup.drop("supplier_category_id")
 
 
 def flatten_stock_items(landing: Landing) -> DataFrame:
     """One wide row per stock item: package names, colour, supplier and its category."""
-    codes, small = landing.reference_codes, landing.is_small("reference_codes")
+    codes, small = _codes(landing)
     df = landing.stock_items
-    df = code_lookup(df, codes, "package_type", "unit_package_id", "PackageTypeNameUnit", small)
-    df = code_lookup(df, codes, "package_type", "outer_package_id", "PackageTypeNameOuter", small)
-    df = code_lookup(df, codes, "color", "color_id", "ColorName", small)
+    df = code_lookup(df, codes, "package_type", "unit_package_id", "PackageTypeNameUnit", small, True)
+    df = code_lookup(df, codes, "package_type", "outer_package_id", "PackageTypeNameOuter", small, True)
+    df = code_lookup(df, codes, "color", "color_id", "ColorName", small, True)
     df = lookup(df, supplier_details(landing), "supplier_id", "supplier_id", {
         "supplier_name": "SupplierName", "payment_days": "SupplierPaymentDays",
         "supplier_category_name": "SupplierCategoryName"}, landing.is_small("purchasing_suppliers"))
@@ -121,9 +127,9 @@ def customer_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM)
 
 def stock_item_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM) -> DataFrame:
     """Stock item dimension rows without keys; the dimension carries no supplier."""
-    codes, small = landing.reference_codes, landing.is_small("reference_codes")
-    df = code_lookup(landing.stock_items, codes, "color", "color_id", "ColorName", small)
-    df = code_lookup(df, codes, "package_type", "outer_package_id", "OuterPackageTypeName", small)
+    codes, small = _codes(landing)
+    df = code_lookup(landing.stock_items, codes, "color", "color_id", "ColorName", small, True)
+    df = code_lookup(df, codes, "package_type", "outer_package_id", "OuterPackageTypeName", small, True)
     return df.select(
         F.col("stock_item_id").alias("StockItemID"), F.col("stock_item_name").alias("StockItemName"),
         F.col("lead_time_days").alias("LeadTimeDays"), "ColorName", "OuterPackageTypeName",
@@ -132,8 +138,9 @@ def stock_item_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FRO
 
 def supplier_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM) -> DataFrame:
     """Supplier dimension rows without keys, first batch."""
-    df = code_lookup(landing.purchasing_suppliers, landing.reference_codes, "supplier_category",
-                     "supplier_category_id", "SupplierCategoryName", landing.is_small("reference_codes"))
+    codes, small = _codes(landing)
+    df = code_lookup(landing.purchasing_suppliers, codes, "supplier_category", "supplier_category_id",
+                     "SupplierCategoryName", small, True)
     return df.select(
         F.col("supplier_id").alias("SupplierID"), F.col("supplier_name").alias("SupplierName"),
         "SupplierCategoryName", F.lit(valid_from).alias("ValidFromDate"))
