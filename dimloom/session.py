@@ -22,6 +22,9 @@ DEFAULT_CONF = {
     # years). Up to this many folders are listed by the driver itself; a
     # larger table is listed by a distributed job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Key numbering checkpoints its sorted runs; let Spark remove those files
+    # once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
