@@ -51,8 +51,13 @@ def landing(spark: SparkSession, landing_dir: str) -> Landing:
     return Landing(spark, landing_dir)
 
 
+# Version of the stored layout; a new value makes jobs build fresh tables
+# instead of reusing ones an older layout wrote under the same shared folder.
+STORAGE_VERSION = "1"
+
+
 def work_root(spark: SparkSession, landing_dir: str) -> str:
-    return f"{shared_dir(spark)}/dimloom/{_tag(landing_dir)}"
+    return f"{shared_dir(spark)}/dimloom/v{STORAGE_VERSION}/{_tag(landing_dir)}"
 
 
 def staged(spark: SparkSession, landing_dir: str) -> StagedExtracts:
