@@ -34,8 +34,10 @@ SIMILAR = 80
 RUN = 5
 #: Counters of the frequency summary, 2 MB whatever the size of the corpus.
 COUNTERS = 1 << 19
-#: A column lists its pairs up to this number of rows, else it ties its rows to the first one.
-LISTED_ROWS = 48
+#: A column counts its pairs up to this number of rows, else it ties its rows to the first one.
+LISTED_ROWS = 1024
+#: Pairs that are held before they are counted.
+HELD_PAIRS = 1 << 19
 #: Rows and set elements of a block of the product.
 BLOCK_ROWS, BLOCK_ELEMENTS = 1024, 1 << 20
 
@@ -164,8 +166,11 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     def flush() -> Iterator[pa.RecordBatch]:
         if pending:
-            pairs, shared = np.unique(np.concatenate(pending), axis=0, return_counts=True)
+            pairs = np.concatenate(pending)
             pending.clear()
+            whole = mix(pairs[:, 0].view(np.uint64) + pairs[:, 4].view(np.uint64)) + pairs[:, 1].view(np.uint64)
+            _, first, shared = np.unique(whole, return_index=True, return_counts=True)
+            pairs = pairs[first]
             yield pa.record_batch([pa.array(pairs[:, i].copy()) for i in range(4)] + [
                 pa.array(np.where(pairs[:, 4] > 0, _TIED, shared))], names)
 
@@ -201,7 +206,12 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             starts = heads[:-1][sizes[:-1] == size]
             if 1 < size <= LISTED_ROWS:
                 left, right = np.triu_indices(size, 1)
-                pair(table[(starts[:, None] + left).ravel()], table[(starts[:, None] + right).ravel()], False)
+                step = max(1, HELD_PAIRS // len(left))
+                for i in range(0, len(starts), step):
+                    some = starts[i:i + step, None]
+                    pair(table[(some + left).ravel()], table[(some + right).ravel()], False)
+                    if sum(map(len, pending)) > HELD_PAIRS:
+                        yield from flush()
             elif size > LISTED_ROWS:
                 for start in starts:
                     run = table[start:start + size]
@@ -210,7 +220,7 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         if len(rest) > LISTED_ROWS:
             pair(np.repeat(rest[:1], len(rest), 0), rest, True)
             rest, tied = rest[:1], True
-        if sum(map(len, pending)) > 1 << 19:
+        if sum(map(len, pending)) > HELD_PAIRS:
             yield from flush()
     if len(rest) > 1 and not tied:
         left, right = np.triu_indices(len(rest), 1)
