@@ -12,17 +12,9 @@ from dimloom.llm.components import components
 from dimloom.llm.tables import stored
 
 
-def _spanning_links(ids: np.ndarray, _: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
-    """Tie every text to the first text that it reaches within the block."""
-    root = np.arange(len(ids))
-    while True:
-        least = np.minimum(root, np.where(linked, root[None, :], len(ids)).min(1))
-        least = least[least]
-        if (least == root).all():
-            break
-        root = least
-    tied = root != np.arange(len(ids))
-    return pa.record_batch([pa.array(ids[tied]), pa.array(ids[root[tied]])], ["a", "b"])
+def _links(block: similar_sets.Block) -> pa.RecordBatch:
+    """A tree of the links between the documents of a block."""
+    return similar_sets.spanning_links(np.array(block.ids), block.similar())
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -40,7 +32,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     sets = stored(similar_sets.text_sets(named, False, levels))
     firsts = stored(similar_sets.first_places(sets))
     links = similar_sets.compare_groups(named, False, levels, firsts, similar_sets.candidate_groups(sets),
-                                        _spanning_links, "a long, b long")
+                                        _links, "a long, b long")
     roots = (firsts.join(components(links).withColumnRenamed("node", "id"), "id", "left")
              .select("set_id", F.coalesce("root", "id").alias("component")))
     unnamed = texts.where("id IS NULL")

@@ -11,13 +11,16 @@ computes that product only where it can reach the similarity:
 3. Texts that are tied by the remaining pairs form groups. Each group gets
    its full sets and the product, by blocks of rows and columns.
 
-Texts with equal sets are one row of the matrix. Columns that very many rows
-have among their rarest tie those rows together without listing their pairs.
+Texts with equal sets are one row of the matrix. A column that many rows have
+among their rarest lists no pairs: its rows are compared by blocks, on all of
+their rarest columns, and only a tree of the remaining pairs is kept.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +37,13 @@ SIMILAR = 80
 RUN = 5
 #: Counters of the frequency summary, 2 MB whatever the size of the corpus.
 COUNTERS = 1 << 19
-#: A column counts its pairs up to this number of rows, else it ties its rows to the first one.
-LISTED_ROWS = 1024
+#: A column lists its pairs up to this number of rows; more are compared by blocks.
+LISTED_ROWS = 32
 #: Pairs that are held before they are counted.
 HELD_PAIRS = 1 << 19
 #: Rows and set elements of a block of the product.
 BLOCK_ROWS, BLOCK_ELEMENTS = 1024, 1 << 20
 
-_TIED = 1 << 40
 _LINE_FEED = 10
 
 
@@ -91,6 +93,12 @@ def _sets(words: Words, levels: np.ndarray | None) -> tuple[np.ndarray, np.ndarr
     return owner[new], values[new]
 
 
+def _set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 64-bit name of each set: its size and the sum of its hashed elements."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
 def frequency_levels(texts: DataFrame, by_line: bool) -> np.ndarray:
     """How far the columns of each counter lie above the mean frequency, counted over all texts."""
 
@@ -137,8 +145,7 @@ def text_sets(texts: DataFrame, by_line: bool, levels: np.ndarray) -> DataFrame:
                 owner, values = _sets(words, levels.value)
                 sizes = np.bincount(owner, minlength=len(rows))
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
-                set_ids = mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+                set_ids = _set_ids(values, bounds)
                 first = np.ones(len(rows), bool)
                 for i, x in enumerate(set_ids.tolist()):
                     if x in listed:
@@ -160,7 +167,11 @@ def text_sets(texts: DataFrame, by_line: bool, levels: np.ndarray) -> DataFrame:
 
 
 def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the columns that pairs of rows share, over input sorted by column and row."""
+    """Count the columns that pairs of rows share, over input sorted by column and row.
+
+    A crowded column gives its rows instead: ``a`` is the column, ``b`` the
+    row and ``shared`` is 0.
+    """
     names = ["a", "b", "size_a", "size_b", "shared"]
     pending: list[np.ndarray] = []
 
@@ -168,82 +179,97 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         if pending:
             pairs = np.concatenate(pending)
             pending.clear()
-            whole = mix(pairs[:, 0].view(np.uint64) + pairs[:, 4].view(np.uint64)) + pairs[:, 1].view(np.uint64)
-            _, first, shared = np.unique(whole, return_index=True, return_counts=True)
-            pairs = pairs[first]
-            yield pa.record_batch([pa.array(pairs[:, i].copy()) for i in range(4)] + [
-                pa.array(np.where(pairs[:, 4] > 0, _TIED, shared))], names)
-
-    def pair(x: np.ndarray, y: np.ndarray, tied: bool) -> None:
-        swap = (x[:, 1] > y[:, 1])[:, None]
-        x, y = np.where(swap, y, x), np.where(swap, x, y)
-        fits = x[:, 1] != y[:, 1]
-        if not tied:
-            fits &= 100 * np.minimum(x[:, 2], y[:, 2]) >= SIMILAR * np.maximum(x[:, 2], y[:, 2])
+            _, first, shared = np.unique(mix(pairs[:, 0].view(np.uint64)) + pairs[:, 1].view(np.uint64),
+                                         return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(pairs[first, i]) for i in range(4)] + [pa.array(shared)], names)
+
+    def pair(x: np.ndarray, y: np.ndarray) -> None:
+        fits = 100 * np.minimum(x[:, 2], y[:, 2]) >= SIMILAR * np.maximum(x[:, 2], y[:, 2])
         if fits.any():
             x, y = x[fits], y[fits]
-            pending.append(np.column_stack([x[:, 1], y[:, 1], x[:, 2], y[:, 2], np.full(len(x), int(tied))]))
-
-    rest, tied = np.empty((0, 3), np.int64), False
-    for batch in batches:
-        fresh = np.column_stack([batch.column(i).to_numpy() for i in range(3)]).astype(np.int64)
-        table = np.concatenate([rest, fresh])
-        new = np.ones(len(table), bool)
-        new[1:] = (table[1:, 0] != table[:-1, 0]) | (table[1:, 1] != table[:-1, 1])
-        table = table[new]
-        heads = np.flatnonzero(np.concatenate([[True], table[1:, 0] != table[:-1, 0]]))
-        sizes = np.diff(np.append(heads, len(table)))
-        if tied and len(heads):
-            run = table[:sizes[0]]
-            pair(np.repeat(run[:1], len(run), 0), run, True)
-            if len(heads) > 1:
-                tied = False
-            heads, sizes = heads[1:], sizes[1:]
-            if tied:
-                rest = run[:1]
-                continue
-        for size in np.unique(sizes[:-1]):
-            starts = heads[:-1][sizes[:-1] == size]
-            if 1 < size <= LISTED_ROWS:
-                left, right = np.triu_indices(size, 1)
-                step = max(1, HELD_PAIRS // len(left))
-                for i in range(0, len(starts), step):
-                    some = starts[i:i + step, None]
-                    pair(table[(some + left).ravel()], table[(some + right).ravel()], False)
-                    if sum(map(len, pending)) > HELD_PAIRS:
-                        yield from flush()
-            elif size > LISTED_ROWS:
-                for start in starts:
-                    run = table[start:start + size]
-                    pair(np.repeat(run[:1], size, 0), run, True)
-        rest = table[heads[-1]:] if len(heads) else table[:0]
-        if len(rest) > LISTED_ROWS:
-            pair(np.repeat(rest[:1], len(rest), 0), rest, True)
-            rest, tied = rest[:1], True
+            pending.append(np.column_stack([x[:, 1], y[:, 1], x[:, 2], y[:, 2]]))
+
+    def crowd(rows: np.ndarray) -> pa.RecordBatch:
+        values = [rows[:, 0], rows[:, 1], rows[:, 2], rows[:, 2], np.zeros(len(rows), np.int64)]
+        return pa.record_batch([pa.array(x) for x in values], names)
+
+    rest, crowded = np.empty((0, 3), np.int64), None
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            fresh = np.column_stack([batch.column(i).to_numpy() for i in range(3)]).astype(np.int64)
+            rest = np.concatenate([rest, fresh])
+        if not len(rest):
+            continue
+        new = np.ones(len(rest), bool)
+        new[1:] = (rest[1:, 0] != rest[:-1, 0]) | (rest[1:, 1] != rest[:-1, 1])
+        rest = rest[new]
+        heads = np.flatnonzero(np.concatenate([[True], rest[1:, 0] != rest[:-1, 0]]))
+        sizes = np.diff(np.append(heads, len(rest)))
+        # The last column may go on in the next batch, unless it is crowded already.
+        done = sizes > LISTED_ROWS
+        done[:-1] = True
+        if batch is None:
+            done[-1] = True
+        many = (sizes > LISTED_ROWS) | (rest[heads, 0] == crowded)
+        if many.any():
+            yield crowd(rest[np.repeat(many, sizes)])
+            crowded = rest[heads[many][-1], 0]
+        for size in np.unique(sizes[done & ~many]):
+            starts = heads[done & ~many & (sizes == size)]
+            left, right = np.triu_indices(size, 1)
+            step = max(1, HELD_PAIRS // max(1, len(left)))
+            for i in range(0, len(starts), step):
+                some = starts[i:i + step, None]
+                pair(rest[(some + left).ravel()], rest[(some + right).ravel()])
+        rest = rest[:0] if done[-1] or many[-1] else rest[heads[-1]:]
         if sum(map(len, pending)) > HELD_PAIRS:
             yield from flush()
-    if len(rest) > 1 and not tied:
-        left, right = np.triu_indices(len(rest), 1)
-        pair(rest[left], rest[right], False)
     yield from flush()
 
 
+def _beyond(size: np.ndarray | F.Column) -> np.ndarray | F.Column:
+    """How many columns a set has after its rarest ones."""
+    ceil = F.ceil if isinstance(size, F.Column) else np.ceil
+    return ceil(size * SIMILAR / 100) - 1
+
+
+def _able(block: Block) -> pa.RecordBatch:
+    """Tie the sets of a crowded column that their rarest columns still allow to be similar."""
+    sizes = np.array(block.sizes, np.int64)
+    bound = block.overlaps() + np.maximum(_beyond(sizes)[:, None], _beyond(sizes)[None, :])
+    able = bound * (100 + SIMILAR) >= SIMILAR * (sizes[:, None] + sizes[None, :])
+    able &= 100 * np.minimum(sizes[:, None], sizes[None, :]) >= SIMILAR * np.maximum(sizes[:, None], sizes[None, :])
+    return spanning_links(np.array(block.set_ids), able)
+
+
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """Group sets whose rarest columns allow the similarity: ``set_id`` and ``root``."""
-    columns = sets.where(F.size("columns") > 0).select(F.explode("columns").alias("column"), "set_id", "size")
+    listed = sets.where(F.size("columns") > 0)
+    columns = listed.select(F.explode("columns").alias("column"), "set_id", "size")
     kind = "a long, b long, size_a long, size_b long, shared long"
-    dealt = columns.repartition("column").sortWithinPartitions("column", "set_id")
-    pairs = (dealt.mapInArrow(_shared_columns, kind)
-             .groupBy("a", "b").agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"),
-                                    F.sum("shared").alias("shared")))
+    found = stored(columns.repartition("column").sortWithinPartitions("column", "set_id")
+                   .mapInArrow(_shared_columns, kind))
+    pairs = found.where("shared > 0").groupBy("a", "b").agg(
+        F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"), F.sum("shared").alias("shared"))
+    bound = F.col("shared") + F.greatest(_beyond(F.col("size_a")), _beyond(F.col("size_b")))
+    able = bound * (100 + SIMILAR) >= (F.col("size_a") + F.col("size_b")) * SIMILAR
 
-    def beyond(size: str) -> F.Column:
-        """Columns of a set after its rarest ones."""
-        return F.ceil(F.col(size) * SIMILAR / 100) - 1
+    crowds = found.where("shared = 0").select(F.col("a").alias("root"), F.col("b").alias("set_id"),
+                                              F.col("size_a").cast("int").alias("size"))
+    wanted = sets.sparkSession.sparkContext.broadcast(membership_filter(crowds, "set_id"))
 
-    bound = F.col("shared") + F.greatest(beyond("size_a"), beyond("size_b"))
-    able = bound * (100 + SIMILAR) >= (F.col("size_a") + F.col("size_b")) * SIMILAR
-    return components(pairs.where(able).select("a", "b")).withColumnsRenamed({"node": "set_id"})
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(may_contain(wanted.value, batch.column(0).to_numpy())))
+            starts, values = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
+            yield pa.record_batch([batch.column(0), pa.array(
+                [values[i:j].tobytes() for i, j in itertools.pairwise(starts)], pa.binary())],
+                ["set_id", "elements"])
+
+    elements = listed.select("set_id", "columns").mapInArrow(rarest, "set_id long, elements binary")
+    crowds = crowds.withColumns({"id": F.col("set_id"), "line": F.lit(0)})
+    ties = _by_blocks(crowds, elements, ["set_id"], _able, "a long, b long")
+    return components(pairs.where(able).select("a", "b").union(ties)).withColumnsRenamed({"node": "set_id"})
 
 
 def _overlaps(owner: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -266,76 +292,105 @@ def _overlaps(owner: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return shared
 
 
-def similar(sets: list[np.ndarray]) -> np.ndarray:
-    """Which pairs of sets are similar, as a square matrix without its diagonal."""
-    sizes = np.array([len(x) for x in sets], np.int64)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    shared = np.rint(_overlaps(owner, np.concatenate(sets), len(sets))).astype(np.int64)
-    linked = (100 + SIMILAR) * shared >= SIMILAR * (sizes[:, None] + sizes[None, :])
-    linked &= shared > 0
-    np.fill_diagonal(linked, False)
-    return linked
+@dataclass
+class Block:
+    """Sets that one piece of work compares, in the order of their first places."""
+
+    ids: list[int] = field(default_factory=list)
+    set_ids: list[int] = field(default_factory=list)
+    sizes: list[int] = field(default_factory=list)
+    elements: list[np.ndarray] = field(default_factory=list)
+
+    def overlaps(self) -> np.ndarray:
+        """How many of the given elements each pair shares."""
+        owner = np.repeat(np.arange(len(self.elements)), [len(x) for x in self.elements])
+        return np.rint(_overlaps(owner, np.concatenate(self.elements), len(self.elements))).astype(np.int64)
+
+    def similar(self) -> np.ndarray:
+        """Which pairs of whole sets are similar, as a square matrix without its diagonal."""
+        sizes = np.array(self.sizes, np.int64)
+        linked = (100 + SIMILAR) * self.overlaps() >= SIMILAR * (sizes[:, None] + sizes[None, :])
+        np.fill_diagonal(linked, False)
+        return linked
+
+
+def spanning_links(names: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
+    """Tie every row of a block to the first row that it reaches by links."""
+    root = np.arange(len(names))
+    while True:
+        least = np.minimum(root, np.where(linked, root[None, :], len(names)).min(1))
+        least = least[least]
+        if (least == root).all():
+            break
+        root = least
+    tied = root != np.arange(len(names))
+    return pa.record_batch([pa.array(names[tied]), pa.array(names[root[tied]])], ["a", "b"])
+
+
+def _by_blocks(members: DataFrame, elements: DataFrame, on: list[str],
+               judge: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
+    """Bring the elements of each group's members together and let ``judge`` compare them.
+
+    A large group is cut into blocks, and each pair of blocks is one piece of
+    work, so no task holds a whole group.
+    """
+    blocks = members.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS),
+                                                    F.ceil(F.sum("size") / BLOCK_ELEMENTS)).alias("blocks"))
+    # Block pairs (x, y) with x <= y: each member goes to those that hold its own block.
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    dealt = (elements.join(members.join(blocks, "root").withColumn("own", own), on)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("root", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
+                     "id", "line", "set_id", "size", "elements")
+             .repartition("root", "x", "y").sortWithinPartitions("root", "x", "y", "id", "line"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, block = None, Block()
+        for batch in batches:
+            parts = [batch.column(i).to_pylist() for i in (0, 1, 2, 3, 5, 6, 7)]
+            for root, x, y, own_id, set_id, size, values in zip(*parts, strict=True):
+                if (root, x, y) != key:
+                    if len(block.ids) > 1:
+                        yield judge(block)
+                    key, block = (root, x, y), Block()
+                if block.set_ids[-1:] != [set_id]:
+                    block.ids.append(own_id)
+                    block.set_ids.append(set_id)
+                    block.sizes.append(size)
+                    block.elements.append(np.frombuffer(values, np.uint64))
+        if len(block.ids) > 1:
+            yield judge(block)
+
+    return dealt.mapInArrow(compare, schema)
 
 
 def compare_groups(texts: DataFrame, by_line: bool, levels: np.ndarray, firsts: DataFrame, groups: DataFrame,
-                   judge: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-    """Compare all sets of each group and give their links to ``judge``.
+                   judge: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
+    """Give the whole sets of each group to ``judge``, by blocks.
 
     ``firsts`` has the first place (``id``, ``line``) of each ``set_id``.
-    ``judge`` gets the text ids and set ids of a block in the order of their
-    places, and the matrix of links. A large group is cut into blocks, and each pair of
-    blocks is one piece of work, so no task holds a whole group.
     """
-    texts, levels = texts.select("id", "text"), texts.sparkSession.sparkContext.broadcast(levels)
+    context = texts.sparkSession.sparkContext
+    levels = context.broadcast(levels)
     members = stored(firsts.join(groups, "set_id"))
-    blocks = members.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS),
-                                                    F.ceil(F.sum("size") / BLOCK_ELEMENTS)).alias("blocks"))
-    wanted = texts.sparkSession.sparkContext.broadcast(
-        (membership_filter(members, "id"), membership_filter(members, "set_id")))
+    wanted = context.broadcast((membership_filter(members, "id"), membership_filter(members, "set_id")))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id, by_set = wanted.value
         for batch in batches:
-            batch = batch.filter(pa.array(may_contain(by_id, batch.column(0).to_numpy(zero_copy_only=False))))
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array(may_contain(by_id, batch.column(0).to_numpy())))
+            ids = batch.column(0).to_numpy()
             for rows, lines, words in _units(batch.column(1), by_line):
                 owner, values = _sets(words, levels.value)
                 bounds = np.searchsorted(owner, np.arange(len(rows) + 1))
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
-                sizes = np.diff(bounds)
-                keys = mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-                take = np.flatnonzero(may_contain(by_set, keys) & (sizes > 0))
+                take = np.flatnonzero(may_contain(by_set, _set_ids(values, bounds)) & (np.diff(bounds) > 0))
                 yield pa.record_batch([
                     pa.array(ids[rows[take]]), pa.array(lines[take]),
                     pa.array([values[bounds[i]:bounds[i + 1]].tobytes() for i in take], pa.binary())],
                     ["id", "line", "elements"])
 
-    # Block pairs (x, y) with x <= y: each member goes to those that hold its own block.
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    dealt = (texts.mapInArrow(whole_sets, "id long, line int, elements binary")
-             .join(members.join(blocks, "root").withColumn("own", own), ["id", "line"])
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("root", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
-                     "id", "line", "set_id", "elements")
-             .repartition("root", "x", "y").sortWithinPartitions("root", "x", "y", "id", "line"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, set_ids, sets = None, [], [], []
-        for batch in batches:
-            parts = [batch.column(i).to_pylist() for i in (0, 1, 2, 3, 5, 6)]
-            for root, x, y, own_id, set_id, elements in zip(*parts, strict=True):
-                if (root, x, y) != key:
-                    if len(sets) > 1:
-                        yield judge(np.array(ids), np.array(set_ids), similar(sets))
-                    key, ids, set_ids, sets = (root, x, y), [], [], []
-                ids.append(own_id)
-                set_ids.append(set_id)
-                sets.append(np.frombuffer(elements, np.uint64))
-        if len(sets) > 1:
-            yield judge(np.array(ids), np.array(set_ids), similar(sets))
-
-    return dealt.mapInArrow(compare, schema)
-
+    elements = texts.select("id", "text").mapInArrow(whole_sets, "id long, line int, elements binary")
+    return _by_blocks(members, elements, ["id", "line"], judge, schema)
 
 
 def first_places(sets: DataFrame) -> DataFrame:
