@@ -21,6 +21,8 @@ _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _SPACES = [0x20, *range(0x09, 0x0E)]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[_SPACES] = True
+#: Bytes that do not belong to a letter: with these as separators, words are runs of letters.
+NOT_LETTERS = np.array([not (chr(i).isascii() and chr(i).isalpha()) and i < 128 for i in range(256)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -79,11 +81,11 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def split(first: int, data: np.ndarray, offsets: np.ndarray) -> Words:
+def split(first: int, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _IS_SPACE) -> Words:
     """Find and hash the words of one run of rows; words end where their row ends."""
     size = len(data)
     solid = np.zeros(size + 2, bool)
-    np.logical_not(_IS_SPACE[data], out=solid[1:-1])
+    np.logical_not(separators[data], out=solid[1:-1])
     begins = solid[1:-1] & ~solid[:-2]
     stops = solid[1:-1] & ~solid[2:]
     inner = offsets[(offsets > 0) & (offsets < size)]
@@ -97,10 +99,10 @@ def split(first: int, data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(first, np.searchsorted(starts, offsets), hashes, starts, ends, data, offsets)
 
 
-def batch_words(column: pa.Array) -> Iterator[Words]:
+def batch_words(column: pa.Array, separators: np.ndarray = _IS_SPACE) -> Iterator[Words]:
     """Words of every row of a text column, in runs of rows of bounded size."""
     for piece in text_slices(column):
-        yield split(*piece)
+        yield split(*piece, separators)
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
