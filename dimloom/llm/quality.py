@@ -55,9 +55,9 @@ class OrdinalModel:
         return _sigmoid(scores[:, None] - self.thresholds[None, :])
 
 
-def fit(features: list[np.ndarray], grades: np.ndarray, passes: int = 12, rate: float = 0.1,
+def fit(features: list[np.ndarray], grades: np.ndarray, steps: int = 900, rate: float = 0.1,
         shrink: float = 2e-4) -> OrdinalModel:
-    """Maximise the likelihood of the grades by adaptive gradient steps.
+    """Maximise the likelihood of the grades by about ``steps`` adaptive gradient steps.
 
     ``shrink`` pulls weights without evidence to exactly 0, so that the many
     neutral words of a long text do not add up to a grade.
@@ -67,10 +67,9 @@ def fit(features: list[np.ndarray], grades: np.ndarray, passes: int = 12, rate:
     thresholds = np.log(1 / np.array(share) - 1) + np.arange(GRADES - 1) * 1e-3
     squares_t = np.full(GRADES - 1, 1e-2)
     order = np.random.default_rng(0)
-    for _ in range(passes):
-        for rows in np.array_split(order.permutation(len(grades)), max(1, len(grades) // 256)):
-            if not len(rows):
-                continue
+    parts = max(1, len(grades) // 256)
+    for _ in range(-(-steps // parts) if len(grades) else 0):
+        for rows in np.array_split(order.permutation(len(grades)), parts):
             sizes = [len(features[i]) for i in rows]
             slots = np.concatenate([features[i] for i in rows])
             owner = np.repeat(np.arange(len(rows)), sizes)
@@ -80,11 +79,11 @@ def fit(features: list[np.ndarray], grades: np.ndarray, passes: int = 12, rate:
             upper, lower = above[at], above[at[0], at[1] + 1]
             chance = np.maximum(upper - lower, 1e-9)
             pull = (upper * (1 - upper) - lower * (1 - lower)) / chance
-            steps = np.bincount(slots, pull[owner], WEIGHTS) / len(rows)
-            squares += steps ** 2
+            slopes = np.bincount(slots, pull[owner], WEIGHTS) / len(rows)
+            squares += slopes ** 2
             speed = rate / np.sqrt(squares)
-            weights += speed * steps
-            seen = steps != 0
+            weights += speed * slopes
+            seen = slopes != 0
             weights[seen] = np.sign(weights[seen]) * np.maximum(np.abs(weights[seen]) - speed[seen] * shrink, 0)
             push = np.zeros(GRADES - 1)
             for k in range(GRADES - 1):

@@ -283,8 +283,9 @@ def _overlaps(owner: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     if len(column):
         column = np.cumsum(np.concatenate([[True], column[1:] != column[:-1]])) - 1
     shared = np.zeros((count, count), np.float32)
-    width = max(64, (1 << 22) // count)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = min(columns, max(64, (1 << 22) // count))
+    for start in range(0, columns, max(1, width)):
         low, high = np.searchsorted(column, [start, start + width])
         block = np.zeros((count, width), np.float32)
         block[owner[low:high], column[low:high] - start] = 1
