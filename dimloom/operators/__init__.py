@@ -4,8 +4,6 @@ from dimloom.operators.history import OPEN_END, as_of_lookup, with_validity
 from dimloom.operators.keys import assign_keys, max_key
 from dimloom.operators.latest import latest_per_key
 from dimloom.operators.lookups import (
-    bounded_broadcast,
-    chain,
     code_lookup,
     code_table,
     lookup,
@@ -17,8 +15,6 @@ __all__ = [
     "OPEN_END",
     "as_of_lookup",
     "assign_keys",
-    "bounded_broadcast",
-    "chain",
     "code_lookup",
     "code_table",
     "latest_per_key",

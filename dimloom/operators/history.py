@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.operators.keys import assign_keys
-from dimloom.operators.lookups import bounded_broadcast
 
 OPEN_END = dt.date(2099, 1, 1)
 
@@ -54,7 +53,6 @@ def as_of_lookup(facts: DataFrame, history: DataFrame, fact_member: str, at: str
     side = history.select(F.col(member).alias("_m"), F.col(valid_from).alias("_vf"),
                           F.col(valid_to).alias("_vt"),
                           *[F.col(src).alias(dst) for src, dst in columns.items()])
-    side = bounded_broadcast(side)
     at_day = F.col(at).cast("date")
     cond = ((facts[fact_member] == side["_m"]) & (side["_vf"] <= at_day) & (at_day <= side["_vt"]))
     return facts.join(side, cond, "left").drop("_m", "_vf", "_vt")

@@ -2,32 +2,16 @@
 
 A lookup never adds or drops rows of the base: the looked-up table is first
 reduced to one row per key (copies collapse; between true conflicts the
-smallest row wins, deterministically). A lookup side is broadcast only after
-its size is checked against a row bound; a larger one is left to a shuffle
-join that adaptive execution can still split when keys are skewed.
+smallest row wins, deterministically). Spark chooses the join by the size in
+bytes: a small side is broadcast, a larger one is shuffled, where adaptive
+execution can split skewed keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup sides up to this many rows are broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, however large ``df`` is.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
     """Reduce ``df`` to one row per non-null ``key`` (the smallest row wins)."""
     others = [c for c in df.columns if c != key]
@@ -39,23 +23,15 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def lookup(base: DataFrame, table: DataFrame, base_key: str, table_key: str,
-           columns: dict[str, str], small: bool | None = None, max_rows: int = BROADCAST_ROWS,
-           unique: bool = False) -> DataFrame:
+           columns: dict[str, str], unique: bool = False) -> DataFrame:
     """Left-join ``table`` on ``base_key = table_key`` adding ``columns``.
 
     ``columns`` maps a column of ``table`` to its name in the output. A miss
-    (or a NULL key) gives NULLs. ``small`` is the caller's already checked
-    answer to "does ``table`` fit the broadcast bound?"; when it is not
-    given, the reduced side is counted here (at most ``max_rows + 1`` rows).
-    ``unique`` says ``table`` already holds one row per key, so the reduction
+    (or a NULL key) gives NULLs. ``unique`` says ``table`` already holds one row per key, so the reduction
     (a shuffle of the lookup side) is skipped.
     """
     side = table.select(F.col(table_key).alias("_lk"), *[F.col(src).alias(dst) for src, dst in columns.items()])
     side = side.where(F.col("_lk").isNotNull()) if unique else one_per_key(side, "_lk")
-    if small is None:
-        side = bounded_broadcast(side, max_rows)
-    elif small:
-        side = F.broadcast(side)
     return base.join(side, base[base_key] == side["_lk"], "left").drop("_lk")
 
 
@@ -75,18 +51,10 @@ def unique_codes(codes: DataFrame) -> DataFrame:
 
 
 def code_lookup(base: DataFrame, codes: DataFrame, code_set: str, base_key: str, name: str,
-                small: bool | None = None, unique: bool = False) -> DataFrame:
+                unique: bool = False) -> DataFrame:
     """Add ``name`` = the code name of ``base_key`` within ``code_set``, else NULL.
 
     Pass ``unique=True`` with codes from ``unique_codes``.
     """
-    return lookup(base, code_table(codes, code_set), base_key, "code_id", {"code_name": name}, small,
+    return lookup(base, code_table(codes, code_set), base_key, "code_id", {"code_name": name},
                   unique=unique)
-
-
-def chain(base: DataFrame, steps: Sequence[tuple[DataFrame, str, str, dict[str, str]]]) -> DataFrame:
-    """A fold of lookups, each keyed by a column an earlier step added."""
-    out = base
-    for table, base_key, table_key, columns in steps:
-        out = lookup(out, table, base_key, table_key, columns)
-    return out

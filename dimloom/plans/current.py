@@ -22,7 +22,7 @@ def with_folder_date(raw: DataFrame, marker: str) -> DataFrame:
 
 
 def upsert(spark: SparkSession, table_path: str, incoming: DataFrame, key: str,
-           version: str = "last_edited_when") -> DataFrame:
+           version: str = "last_edited_when", note: str = "snapshot") -> DataFrame:
     """Merge ``incoming`` into the latest snapshot and store the result as the next one."""
     snapshots = lake.batch_numbers(spark, table_path)
     merged = incoming
@@ -31,7 +31,7 @@ def upsert(spark: SparkSession, table_path: str, incoming: DataFrame, key: str,
         merged = previous.unionByName(incoming)
     current = latest_per_key(merged, key, version)
     number = (snapshots[-1] + 1) if snapshots else 1
-    lake.write_batch(current, table_path, number, incoming.schema, sort_by=key, note="snapshot")
+    lake.write_batch(current, table_path, number, incoming.schema, sort_by=key, note=note)
     return read_current(spark, table_path, incoming.schema)
 
 
@@ -40,13 +40,9 @@ def read_current(spark: SparkSession, table_path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{table_path}/{lake.batch_name(snapshots[-1])}")
 
 
-def ensure_current(spark: SparkSession, table_path: str, incoming: DataFrame, key: str) -> DataFrame:
-    """The current table, built from ``incoming`` on first use."""
-    if not lake.batch_numbers(spark, table_path):
-        return upsert(spark, table_path, incoming, key)
+def ensure_current(spark: SparkSession, table_path: str, incoming: DataFrame, key: str, landed: str) -> DataFrame:
+    """The current table with all of ``incoming``, merged unless the latest snapshot was made of ``landed``."""
+    notes = lake.batch_notes(spark, table_path)
+    if not notes or notes[max(notes)] != landed:
+        return upsert(spark, table_path, incoming, key, note=landed)
     return read_current(spark, table_path, incoming.schema)
-
-
-def current_rows(raw: DataFrame, marker: str, key: str) -> DataFrame:
-    """Latest version per key of raw extract rows, with their folder date."""
-    return latest_per_key(with_folder_date(raw, marker), key, "last_edited_when").where(F.col(key).isNotNull())

@@ -43,23 +43,18 @@ def geography(landing: Landing) -> DataFrame:
     countries = landing.countries
     out = lookup(cities, provinces, "state_province_id", "state_province_id", {
         "state_province_code": "state_province_code", "state_province_name": "state_province_name",
-        "sales_territory": "sales_territory", "country_id": "country_id"}, landing.is_small("state_provinces"))
+        "sales_territory": "sales_territory", "country_id": "country_id"})
     out = lookup(out, countries, "country_id", "country_id", {
         "country_name": "country_name", "continent": "continent", "region": "region",
-        "subregion": "subregion"}, landing.is_small("countries"))
+        "subregion": "subregion"})
     return out.drop("state_province_id", "country_id")
 
 
-def _codes(landing: Landing) -> tuple[DataFrame, bool]:
-    """The code table reduced once to one row per (set, id), and its size check."""
-    return unique_codes(landing.reference_codes), landing.is_small("reference_codes")
-
-
 def _customer_codes(df: DataFrame, landing: Landing) -> DataFrame:
-    codes, small = _codes(landing)
-    df = code_lookup(df, codes, "customer_category", "customer_category_id", "CustomerCategoryName", small, True)
-    df = code_lookup(df, codes, "buying_group", "buying_group_id", "BuyingGroupName", small, True)
-    return code_lookup(df, codes, "delivery_method", "delivery_method_id", "DeliveryMethodName", small, True)
+    codes = unique_codes(landing.reference_codes)
+    df = code_lookup(df, codes, "customer_category", "customer_category_id", "CustomerCategoryName", True)
+    df = code_lookup(df, codes, "buying_group", "buying_group_id", "BuyingGroupName", True)
+    return code_lookup(df, codes, "delivery_method", "delivery_method_id", "DeliveryMethodName", True)
 
 
 def flatten_customers(landing: Landing) -> DataFrame:
@@ -69,9 +64,9 @@ def flatten_customers(landing: Landing) -> DataFrame:
         "city_name": "CityNameDelivery", "state_province_code": "StateProvinceCodeDelivery",
         "state_province_name": "StateProvinceNameDelivery", "sales_territory": "SalesTerritoryDelivery",
         "country_name": "CountryDelivery", "continent": "ContinentDelivery", "region": "RegionDelivery",
-        "subregion": "SubregionDelivery"}, landing.is_small("cities"))
+        "subregion": "SubregionDelivery"})
     df = lookup(df, landing.contact_people, "primary_contact_person_id", "person_id",
-                {"full_name": "PrimaryContactPersonName"}, landing.is_small("contact_people"))
+                {"full_name": "PrimaryContactPersonName"})
     df = _customer_codes(df, landing)
     return df.select(
         F.col("customer_id").alias("CustomerID"), F.col("customer_name").alias("CustomerName"),
@@ -86,22 +81,22 @@ def supplier_details(landing: Landing) -> DataFrame:
     """Supplier id → name, payment days and category name."""
     sup = landing.purchasing_suppliers.select("supplier_id", "supplier_name", "payment_days",
                                               "supplier_category_id")
-    codes, small = _codes(landing)
+    codes = unique_codes(landing.reference_codes)
     sup = code_lookup(sup, codes, "supplier_category", "supplier_category_id", "supplier_category_name",
-                      small, True)
+                      True)
     return sup.drop("supplier_category_id")
 
 
 def flatten_stock_items(landing: Landing) -> DataFrame:
     """One wide row per stock item: package names, colour, supplier and its category."""
-    codes, small = _codes(landing)
+    codes = unique_codes(landing.reference_codes)
     df = landing.stock_items
-    df = code_lookup(df, codes, "package_type", "unit_package_id", "PackageTypeNameUnit", small, True)
-    df = code_lookup(df, codes, "package_type", "outer_package_id", "PackageTypeNameOuter", small, True)
-    df = code_lookup(df, codes, "color", "color_id", "ColorName", small, True)
+    df = code_lookup(df, codes, "package_type", "unit_package_id", "PackageTypeNameUnit", True)
+    df = code_lookup(df, codes, "package_type", "outer_package_id", "PackageTypeNameOuter", True)
+    df = code_lookup(df, codes, "color", "color_id", "ColorName", True)
     df = lookup(df, supplier_details(landing), "supplier_id", "supplier_id", {
         "supplier_name": "SupplierName", "payment_days": "SupplierPaymentDays",
-        "supplier_category_name": "SupplierCategoryName"}, landing.is_small("purchasing_suppliers"))
+        "supplier_category_name": "SupplierCategoryName"})
     return df.select(
         F.col("stock_item_id").alias("StockItemID"), F.col("stock_item_name").alias("StockItemName"),
         F.col("lead_time_days").alias("LeadTimeDays"), F.col("tax_rate").alias("TaxRate"),
@@ -115,8 +110,7 @@ def customer_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM)
     df = lookup(landing.customer_accounts, geography(landing), "delivery_city_id", "city_id", {
         "city_name": "DeliveryCityName", "state_province_name": "DeliveryStateProvinceName",
         "sales_territory": "DeliverySalesTerritory", "country_name": "DeliveryCountry",
-        "continent": "DeliveryContinent", "region": "DeliveryRegion", "subregion": "DeliverySubregion"},
-        landing.is_small("cities"))
+        "continent": "DeliveryContinent", "region": "DeliveryRegion", "subregion": "DeliverySubregion"})
     df = _customer_codes(df, landing)
     return df.select(
         F.col("customer_id").alias("CustomerID"), F.col("customer_name").alias("CustomerName"),
@@ -127,9 +121,9 @@ def customer_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM)
 
 def stock_item_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM) -> DataFrame:
     """Stock item dimension rows without keys; the dimension carries no supplier."""
-    codes, small = _codes(landing)
-    df = code_lookup(landing.stock_items, codes, "color", "color_id", "ColorName", small, True)
-    df = code_lookup(df, codes, "package_type", "outer_package_id", "OuterPackageTypeName", small, True)
+    codes = unique_codes(landing.reference_codes)
+    df = code_lookup(landing.stock_items, codes, "color", "color_id", "ColorName", True)
+    df = code_lookup(df, codes, "package_type", "outer_package_id", "OuterPackageTypeName", True)
     return df.select(
         F.col("stock_item_id").alias("StockItemID"), F.col("stock_item_name").alias("StockItemName"),
         F.col("lead_time_days").alias("LeadTimeDays"), "ColorName", "OuterPackageTypeName",
@@ -138,9 +132,9 @@ def stock_item_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FRO
 
 def supplier_members(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM) -> DataFrame:
     """Supplier dimension rows without keys, first batch."""
-    codes, small = _codes(landing)
+    codes = unique_codes(landing.reference_codes)
     df = code_lookup(landing.purchasing_suppliers, codes, "supplier_category", "supplier_category_id",
-                     "SupplierCategoryName", small, True)
+                     "SupplierCategoryName", True)
     return df.select(
         F.col("supplier_id").alias("SupplierID"), F.col("supplier_name").alias("SupplierName"),
         "SupplierCategoryName", F.lit(valid_from).alias("ValidFromDate"))

@@ -54,7 +54,7 @@ def landing(spark: SparkSession, landing_dir: str) -> Landing:
 
 # Version of the stored layout; a new value makes jobs build fresh tables
 # instead of reusing ones an older layout wrote under the same shared folder.
-STORAGE_VERSION = "1"
+STORAGE_VERSION = "2"
 
 
 def work_root(spark: SparkSession, landing_dir: str) -> str:
@@ -68,19 +68,25 @@ def staged(spark: SparkSession, landing_dir: str) -> StagedExtracts:
 
 
 def warehouse(spark: SparkSession, landing_dir: str, scenario: str) -> Warehouse:
-    """The warehouse of one scenario: 'initial', 'change', 'replay', 'daily_run'."""
+    """The warehouse of one scenario, such as 'initial', 'replay' or 'daily_run'."""
     return Warehouse(spark, f"{work_root(spark, landing_dir)}/{scenario}", landing(spark, landing_dir),
                      staged(spark, landing_dir))
 
 
+def _supplier_warehouse(spark: SparkSession, landing_dir: str, scenario: str) -> Warehouse:
+    """A warehouse whose supplier batches belong to the change feed as it has landed now."""
+    feed = landing(spark, landing_dir).version("supplier_changes")
+    return warehouse(spark, landing_dir, f"{scenario}-{feed}")
+
+
 def _replay(spark: SparkSession, landing_dir: str) -> Warehouse:
-    wh = warehouse(spark, landing_dir, "replay")
+    wh = _supplier_warehouse(spark, landing_dir, "replay")
     wh.append_supplier_extracts()
     return wh
 
 
 def _change(spark: SparkSession, landing_dir: str, extract: dt.date = CHANGE_EXTRACT) -> Warehouse:
-    wh = warehouse(spark, landing_dir, "change")
+    wh = _supplier_warehouse(spark, landing_dir, f"change-{extract}")
     wh.append_supplier_extracts(only=extract)
     return wh
 
@@ -331,8 +337,7 @@ def lines_by_category_package(spark: SparkSession, landing_dir: str) -> DataFram
     """Line totals per customer category and unit package type."""
     src = landing(spark, landing_dir)
     return reports.lines_by_category_package(src.sales_order_lines, src.sales_orders,
-                                             dimensions.flatten_customers(src), dimensions.flatten_stock_items(src),
-                                             src.is_small("customer_accounts"), src.is_small("stock_items"))
+                                             dimensions.flatten_customers(src), dimensions.flatten_stock_items(src))
 
 
 # ----- star-schema reports ---------------------------------------------------------
@@ -452,7 +457,8 @@ def current_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One current row per order, the latest edit winning, stored as a snapshot."""
     src = landing(spark, landing_dir)
     rows = current.with_folder_date(src.sales_orders, ORDERS_FOLDER_MARKER)
-    return current.ensure_current(spark, f"{work_root(spark, landing_dir)}/current/sales_orders", rows, "order_id")
+    return current.ensure_current(spark, f"{work_root(spark, landing_dir)}/current/sales_orders", rows, "order_id",
+                                  src.version("sales_orders"))
 
 
 def current_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -460,7 +466,7 @@ def current_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     src = landing(spark, landing_dir)
     rows = current.with_folder_date(src.sales_order_lines, LINES_FOLDER_MARKER)
     return current.ensure_current(spark, f"{work_root(spark, landing_dir)}/current/sales_order_lines", rows,
-                                  "order_line_id")
+                                  "order_line_id", src.version("sales_order_lines"))
 
 
 # ----- entry points ------------------------------------------------------------------
@@ -475,7 +481,7 @@ def warehouse_initial_build(spark: SparkSession, landing_dir: str) -> DataFrame:
 def warehouse_daily_run(spark: SparkSession, landing_dir: str, day: dt.date | str = CHANGE_EXTRACT) -> DataFrame:
     """Apply the supplier extracts up to ``day``, then load ``day`` point in time."""
     d = as_date(day)
-    wh = warehouse(spark, landing_dir, "daily_run")
+    wh = _supplier_warehouse(spark, landing_dir, "daily_run")
     wh.append_supplier_extracts(up_to=d)
     wh.load_day(d, "sales", point_in_time=True, history_batches=wh.batches_up_to(d))
     return _day_result(wh, "sales", d)

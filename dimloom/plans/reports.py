@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.dates import year_of_key
-from dimloom.operators.lookups import bounded_broadcast, code_table
+from dimloom.operators.lookups import code_table
 
 QTY_SUM = "bigint"
 PRICE_SUM = "decimal(28,2)"
@@ -46,7 +46,7 @@ def orders_per_year(orders: DataFrame) -> DataFrame:
 
 def item_colours(stock_items: DataFrame, codes: DataFrame) -> DataFrame:
     """Stock item id → colour name, 'No Colour' when the item has none."""
-    colours = bounded_broadcast(code_table(codes, "color").dropDuplicates(["code_id"]))
+    colours = code_table(codes, "color").dropDuplicates(["code_id"])
     return (stock_items.select("stock_item_id", "color_id")
             .join(colours, F.col("color_id") == F.col("code_id"), "left")
             .select("stock_item_id", F.coalesce("code_name", F.lit("No Colour")).alias("ColourName")))
@@ -59,7 +59,7 @@ def lines_by_colour(lines: DataFrame, stock_items: DataFrame, codes: DataFrame)
     one row per item instead of every line, and a hot item costs nothing.
     """
     per_item = lines.groupBy("stock_item_id").agg(F.sum("quantity").alias("_q"), F.sum("unit_price").alias("_p"))
-    colours = bounded_broadcast(item_colours(stock_items, codes))
+    colours = item_colours(stock_items, codes)
     joined = per_item.join(colours, "stock_item_id", "inner")
     return _totals(joined, ["ColourName"], "_q", "_p", "TotalOrderLineQuantity", "TotalOrderLineUnitPrice")
 
@@ -76,7 +76,7 @@ def item_supplier_categories(stock_items: DataFrame, suppliers: DataFrame, codes
 
 def lines_by_year_supplier_category(lines: DataFrame, orders: DataFrame, stock_items: DataFrame,
                                     suppliers: DataFrame, codes: DataFrame) -> DataFrame:
-    cats = bounded_broadcast(item_supplier_categories(stock_items, suppliers, codes))
+    cats = item_supplier_categories(stock_items, suppliers, codes)
     l = lines.select("order_id", "stock_item_id", "quantity", "unit_price").join(cats, "stock_item_id", "inner")
     o = orders.select(F.col("order_id").alias("_oid"), F.year("order_date").cast("int").alias("OrderDateYear"))
     pairs = l.join(o, l["order_id"] == o["_oid"], "inner")
@@ -95,25 +95,11 @@ def orders_in_folder(folder_orders: DataFrame) -> DataFrame:
     return orders_per_year(folder_orders)
 
 
-def _maybe_broadcast(df: DataFrame, small: bool | None) -> DataFrame:
-    if small is None:
-        return bounded_broadcast(df)
-    return F.broadcast(df) if small else df
-
-
 def lines_by_category_package(lines: DataFrame, orders: DataFrame, customers_flat: DataFrame,
-                              items_flat: DataFrame, small_customers: bool | None = None,
-                              small_items: bool | None = None) -> DataFrame:
-    """Line totals per customer category and unit package type.
-
-    ``small_customers``/``small_items`` carry an earlier size check of the
-    tables the flattened views come from (one row per customer and per item),
-    so the views are not run once more just to be counted.
-    """
-    cust = _maybe_broadcast(customers_flat.select(F.col("CustomerID").alias("_cid"), "CustomerCategoryName"),
-                            small_customers)
-    items = _maybe_broadcast(items_flat.select(F.col("StockItemID").alias("_sid"), "PackageTypeNameUnit"),
-                             small_items)
+                              items_flat: DataFrame) -> DataFrame:
+    """Line totals per customer category and unit package type."""
+    cust = customers_flat.select(F.col("CustomerID").alias("_cid"), "CustomerCategoryName")
+    items = items_flat.select(F.col("StockItemID").alias("_sid"), "PackageTypeNameUnit")
     l = lines.select("order_id", "stock_item_id", "quantity", "unit_price")
     l = l.join(items, l["stock_item_id"] == items["_sid"], "inner")
     o = orders.select(F.col("order_id").alias("_oid"), "customer_id")
@@ -126,15 +112,15 @@ def lines_by_category_package(lines: DataFrame, orders: DataFrame, customers_fla
 # ----- star-schema reports ---------------------------------------------------
 
 def sales_by_month(fact: DataFrame, date_dim: DataFrame) -> DataFrame:
-    dates = bounded_broadcast(date_dim.select("DateKey", F.col("Year").alias("SalesYear"),
-                                              F.col("Month").alias("SalesMonth")))
+    dates = date_dim.select("DateKey", F.col("Year").alias("SalesYear"),
+                                              F.col("Month").alias("SalesMonth"))
     f = fact.select("OrderDateKey", "OrderID", "SalesOrderQuantity", "SalesOrderUnitPrice")
     joined = f.join(dates, f["OrderDateKey"] == dates["DateKey"], "inner")
     return _totals_with_orders(joined, ["SalesYear", "SalesMonth"]).orderBy("SalesYear", "SalesMonth")
 
 
 def sales_by_territory(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    cust = bounded_broadcast(dim_customer.select("CustomerKey", "DeliverySalesTerritory"))
+    cust = dim_customer.select("CustomerKey", "DeliverySalesTerritory")
     f = fact.select("CustomerKey", "OrderID", "SalesOrderQuantity", "SalesOrderUnitPrice")
     joined = f.join(cust, "CustomerKey", "inner")
     return (_totals_with_orders(joined, ["DeliverySalesTerritory"])
@@ -142,7 +128,7 @@ def sales_by_territory(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def sales_by_supplier(fact: DataFrame, dim_supplier: DataFrame) -> DataFrame:
-    sup = bounded_broadcast(dim_supplier.select("SupplierKey", "SupplierName"))
+    sup = dim_supplier.select("SupplierKey", "SupplierName")
     f = fact.select("SupplierKey", "SalesOrderQuantity", "SalesOrderUnitPrice")
     joined = f.join(sup, "SupplierKey", "inner")
     return (_totals(joined, ["SupplierName"], "SalesOrderQuantity", "SalesOrderUnitPrice",
@@ -151,14 +137,14 @@ def sales_by_supplier(fact: DataFrame, dim_supplier: DataFrame) -> DataFrame:
 
 
 def sales_by_year_customer_category(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    cust = bounded_broadcast(dim_customer.select("CustomerKey", "CustomerCategoryName"))
+    cust = dim_customer.select("CustomerKey", "CustomerCategoryName")
     f = fact.select("CustomerKey", "OrderDateKey", "OrderID", "SalesOrderQuantity", "SalesOrderUnitPrice")
     joined = f.join(cust, "CustomerKey", "inner").withColumn("SalesYear", year_of_key("OrderDateKey"))
     return _totals_with_orders(joined, ["SalesYear", "CustomerCategoryName"])
 
 
 def sales_by_historical_supplier_category(fact: DataFrame, history: DataFrame) -> DataFrame:
-    hist = bounded_broadcast(history.select("SupplierKey", "SupplierCategoryName"))
+    hist = history.select("SupplierKey", "SupplierCategoryName")
     f = fact.select("SupplierKey", "OrderDateKey", "OrderID", "SalesOrderQuantity", "SalesOrderUnitPrice")
     joined = f.join(hist, "SupplierKey", "inner").withColumn("SalesYear", year_of_key("OrderDateKey"))
     return _totals_with_orders(joined, ["SalesYear", "SupplierCategoryName"])
@@ -173,7 +159,7 @@ def top_stock_items_per_year(fact: DataFrame, dim_stock_item: DataFrame, top: in
     per_item = (fact.where(F.col("StockItemKey").isNotNull() & F.col("OrderDateKey").isNotNull())
                 .groupBy(year_of_key("OrderDateKey").alias("SalesYear"), "StockItemKey")
                 .agg(F.sum("SalesOrderQuantity").cast(QTY_SUM).alias("SalesOrderQuantity")))
-    items = bounded_broadcast(dim_stock_item.select("StockItemKey", "StockItemID", "StockItemName"))
+    items = dim_stock_item.select("StockItemKey", "StockItemID", "StockItemName")
     ranked = per_item.join(items, "StockItemKey", "inner")
     w = Window.partitionBy("SalesYear").orderBy(F.col("SalesOrderQuantity").desc_nulls_last(),
                                                 F.col("StockItemID").asc())
@@ -183,8 +169,8 @@ def top_stock_items_per_year(fact: DataFrame, dim_stock_item: DataFrame, top: in
 
 def approx_distinct_orders_by_month(fact: DataFrame, date_dim: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct orders per month (mergeable, no shuffle of ids)."""
-    dates = bounded_broadcast(date_dim.select("DateKey", F.col("Year").alias("SalesYear"),
-                                              F.col("Month").alias("SalesMonth")))
+    dates = date_dim.select("DateKey", F.col("Year").alias("SalesYear"),
+                                              F.col("Month").alias("SalesMonth"))
     f = fact.select("OrderDateKey", "OrderID")
     return (f.join(dates, f["OrderDateKey"] == dates["DateKey"], "inner")
             .groupBy("SalesYear", "SalesMonth")
@@ -193,7 +179,7 @@ def approx_distinct_orders_by_month(fact: DataFrame, date_dim: DataFrame, rsd: f
 
 def approx_distinct_customers_by_territory(fact: DataFrame, dim_customer: DataFrame,
                                            rsd: float = 0.01) -> DataFrame:
-    cust = bounded_broadcast(dim_customer.select("CustomerKey", "DeliverySalesTerritory"))
+    cust = dim_customer.select("CustomerKey", "DeliverySalesTerritory")
     f = fact.select("CustomerKey", "OrderDateKey")
     return (f.join(cust, "CustomerKey", "inner")
             .groupBy(year_of_key("OrderDateKey").alias("SalesYear"), "DeliverySalesTerritory")
@@ -211,7 +197,7 @@ def approx_unit_price_quantiles(lines: DataFrame, stock_items: DataFrame, suppli
     sup = (suppliers.select("supplier_id", "supplier_category_id").dropDuplicates(["supplier_id"])
            .join(cats, F.col("supplier_category_id") == F.col("code_id"), "left")
            .select("supplier_id", F.col("code_name").alias("SupplierCategoryName")))
-    items = bounded_broadcast(stock_items.select("stock_item_id", "supplier_id").dropDuplicates(["stock_item_id"])
+    items = (stock_items.select("stock_item_id", "supplier_id").dropDuplicates(["stock_item_id"])
                               .join(sup, "supplier_id", "inner").select("stock_item_id", "SupplierCategoryName"))
     priced = lines.select("stock_item_id", "unit_price").join(items, "stock_item_id", "inner")
     q = F.percentile_approx("unit_price", [0.5, 0.9, 0.99], accuracy)

@@ -52,13 +52,22 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.landing = landing
         self.staged = staged
+        self._versions: dict[str, str] = {}
 
     # ----- paths -------------------------------------------------------------
     def dim_path(self, name: str) -> str:
         return f"{self.root}/dimensions/{name}"
 
     def fact_path(self, name: str = "sales") -> str:
-        return f"{self.root}/facts/{name}"
+        """Folder of a fact; one that is made of all landed rows has a folder for each state of the landing."""
+        return f"{self.root}/facts/{name}{self._versions.get(name, '')}"
+
+    def _follow_landing(self, name: str, *more: str) -> str:
+        """Tie a stored table to the orders, lines and ``more`` tables as they have landed now."""
+        batches = len(lake.batch_numbers(self.spark, self.dim_path("supplier")))
+        landed = self.landing.version("sales_orders", "sales_order_lines", *more)
+        self._versions[name] = f"/{landed}-{batches}"
+        return self.fact_path(name)
 
     def state_path(self, name: str) -> str:
         return f"{self.root}/state/{name}"
@@ -96,12 +105,13 @@ class Warehouse:
 
     # ----- supplier history --------------------------------------------------
     def applied_extracts(self) -> dict[str, int]:
-        """Extract date (text) → batch number, for every stored supplier batch."""
+        """Extract date and part (text) → batch number, for every stored supplier batch."""
         notes = lake.batch_notes(self.spark, self.dim_path("supplier"))
         return {note: n for n, note in notes.items() if note != INITIAL_NOTE}
 
     def append_supplier_extracts(self, only: dt.date | None = None,
-                                 up_to: dt.date | None = None, feed: DataFrame | None = None) -> list[int]:
+                                 up_to: dt.date | None = None, feed: DataFrame | None = None,
+                                 part: str = "") -> list[int]:
         """Append one batch per not-yet-applied extract, in ascending date order.
 
         Every feed row of an extract becomes a version. Keys continue after
@@ -110,6 +120,8 @@ class Warehouse:
         SupplierCategoryID), which equals applying them one by one. All
         pending batches are written in one job and moved into place in date
         order, so a stop leaves a complete prefix and a rerun resumes after it.
+        An extract that arrives in several parts becomes a batch for each
+        name in ``part``.
         """
         self.ensure_dimension("supplier")
         applied = self.applied_extracts()
@@ -119,10 +131,12 @@ class Warehouse:
             versions = versions.where(F.col("ExtractDate") == F.lit(only))
         if up_to is not None:
             versions = versions.where(F.col("ExtractDate") <= F.lit(up_to))
+        versions = versions.where("ExtractDate IS NOT NULL")
         if applied:
-            versions = versions.where(~F.col("ExtractDate").cast("string").isin(list(applied)))
+            name = F.concat(F.col("ExtractDate").cast("string"), F.lit(part))
+            versions = versions.where(~name.isin(list(applied)))
         # The distinct extract dates are a calendar, not data: a few per week.
-        pending = sorted(r[0] for r in versions.select("ExtractDate").distinct().collect() if r[0] is not None)
+        pending = sorted(r[0] for r in versions.select("ExtractDate").distinct().collect())
         if not pending:
             return []
         dim_path = self.dim_path("supplier")
@@ -133,7 +147,7 @@ class Warehouse:
         start = max_key(self.dimension("supplier"), "SupplierKey")
         keyed = assign_keys(versions, ["ExtractDate", *VERSION_ORDER], "SupplierKey", start_after=start)
         keyed = keyed.join(F.broadcast(batch_map), "ExtractDate")
-        notes = {n: d.isoformat() for d, n in numbers.items()}
+        notes = {n: d.isoformat() + part for d, n in numbers.items()}
         return lake.write_batches(keyed, dim_path, "_batch", dims.SUPPLIER_SCHEMA, notes, sort_by="SupplierKey")
 
     def supplier_history(self, batches: list[int] | None = None) -> DataFrame:
@@ -158,7 +172,7 @@ class Warehouse:
 
     def batches_up_to(self, day: dt.date) -> list[int]:
         """Batch 01 plus the batches of extracts dated on or before ``day``."""
-        nums = [1] + [n for d, n in self.applied_extracts().items() if as_date(d) <= day]
+        nums = [1] + [n for d, n in self.applied_extracts().items() if as_date(d[:10]) <= day]
         return sorted(nums)
 
     # ----- facts -------------------------------------------------------------
@@ -173,11 +187,11 @@ class Warehouse:
                 self.landing.stock_items)
 
     def ensure_fact(self, name: str = "sales", point_in_time: bool = False) -> None:
-        """Write the full fact once: every pair, keys from the stored dimensions."""
-        path = self.fact_path(name)
+        """Write the full fact unless it holds all that has landed: every pair, keys from the stored dimensions."""
+        cust, item, stock = self._initial_inputs()
+        path = self._follow_landing(name)
         if fs.exists(self.spark, path):
             return
-        cust, item, stock = self._initial_inputs()
         pairs = facts.order_pairs(self.staged.lines(), self.staged.orders())
         if point_in_time:
             rows = facts.sales_facts_as_of(pairs, cust, item, stock, self.supplier_history())
@@ -202,7 +216,7 @@ class Warehouse:
                                 self.fact_path(name), facts.PATH_DATE, d)
 
     def completed_days(self, name: str) -> set[dt.date]:
-        path = self.state_path(f"{name}_days")
+        path = self.state_path(f"{name}_days{self._versions.get(name, '')}")
         if not fs.has_data_files(self.spark, path):
             return set()
         # One row per finished day: a calendar, bounded by the span of days.
@@ -216,9 +230,10 @@ class Warehouse:
         same folder day, and overwrites exactly those day folders. After a
         chunk commits its days are recorded, and a rerun skips them.
         """
-        done = self.completed_days(name)
         history = self.supplier_history()
         cust, item, stock = self._initial_inputs()
+        self._follow_landing(name)
+        done = self.completed_days(name)
         todo = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
         todo = [d for d in todo if d not in done]
         finished = []
@@ -233,12 +248,12 @@ class Warehouse:
              .option("partitionOverwriteMode", "dynamic").partitionBy(facts.PATH_DATE)
              .parquet(self.fact_path(name)))
             marks = self.spark.createDataFrame([(d,) for d in chunk], "day date")
-            marks.coalesce(1).write.mode("append").parquet(self.state_path(f"{name}_days"))
+            marks.coalesce(1).write.mode("append").parquet(self.state_path(f"{name}_days{self._versions[name]}"))
             finished += chunk
         return finished
 
     def ensure_exceptions(self, name: str = "sales") -> str:
-        path = self.fact_path(f"{name}_exceptions")
+        path = self._follow_landing(f"{name}_exceptions", "stock_items", "customer_accounts", "purchasing_suppliers")
         if not fs.exists(self.spark, path):
             rows = facts.load_exceptions(self.staged.lines(), self.landing.sales_orders, self.landing.stock_items,
                                          self.landing.customer_accounts, self.landing.purchasing_suppliers)

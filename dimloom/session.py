@@ -40,8 +40,9 @@ def build_session(master: str = "local[*]", app_name: str = "dimloom",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 
-    It is ``spark.checkpoint.dir`` as the cluster names it. Only when the
-    session has none (a laptop or a test) is a fresh one made and set.
+    It is ``spark.checkpoint.dir`` as the cluster names it. Only a local
+    session, whose tasks all run in one process, may leave the setting out;
+    it then gets a fresh folder. A cluster session without it fails.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -50,5 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="dimloom-"))
     return sc.getCheckpointDir().rstrip("/")

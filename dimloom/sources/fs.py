@@ -7,6 +7,7 @@ run on the Spark driver and touch only folder metadata, never table rows.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,13 +24,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def signature(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
-    """(path, modification time, length) of a file or folder, None if absent."""
+def file_keys(spark: SparkSession, path: str) -> dict[str, str]:
+    """Path of each data file below ``path`` by a key that changes when the file does."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    st = fs.getFileStatus(p)
-    return (path, int(st.getModificationTime()), int(st.getLen()))
+    found = {}
+    files = fs.listFiles(p, True) if fs.exists(p) else None
+    while files is not None and files.hasNext():
+        file = files.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            name = file.getPath().toString()
+            text = f"{name} {file.getModificationTime()} {file.getLen()}"
+            found[hashlib.sha1(text.encode()).hexdigest()[:16]] = name
+    return found
+
+
+def version(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file below one of ``paths`` is added, removed or rewritten."""
+    keys = sorted(key for path in paths for key in file_keys(spark, path))
+    return hashlib.sha1(" ".join(keys).encode()).hexdigest()[:16]
 
 
 def child_dirs(spark: SparkSession, path: str) -> list[str]:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimloom.operators.lookups import BROADCAST_ROWS
 from dimloom.schemas import struct
 from dimloom.functions.paths import (
     CHANGES_FOLDER_MARKER,
@@ -97,11 +96,6 @@ FOLDER_MARKERS = {
 
 FOLDER_DATE = "FilePathDate"
 
-# Size checks already made in this application, keyed by the checked file's
-# path, modification time and length, so an unchanged table is counted once.
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
 def schema_of(table: str) -> T.StructType:
     return struct(LANDING_SCHEMAS[table])
 
@@ -117,29 +111,14 @@ class Landing:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._small: dict[str, bool] = {}
-
-    def is_small(self, table: str) -> bool:
-        """Whether ``table`` fits the broadcast bound, checked once per table file.
-
-        Any lookup side derived from the table by filters, projections or
-        one-row-per-key reduction is no larger, so one bounded count covers
-        every lookup against it, for as long as the file stays unchanged.
-        """
-        if table not in self._small:
-            sig = fs.signature(self.spark, self.path(table))
-            key = (self.spark.sparkContext.applicationId, sig)
-            if sig is None or key not in _SIZE_CHECKS:
-                small = self.table(table).limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-                if sig is None:
-                    return small
-                _SIZE_CHECKS[key] = small
-            self._small[table] = _SIZE_CHECKS[key]
-        return self._small[table]
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
+    def version(self, *tables: str) -> str:
+        """A text that changes when files of ``tables`` land or change."""
+        return fs.version(self.spark, *[self.path(t) for t in tables])
+
     def table(self, table: str) -> DataFrame:
         return typed(self.spark.read.parquet(self.path(table)), table)
 
@@ -177,10 +156,12 @@ def entity_counts(spark: SparkSession, views: list[str]) -> DataFrame:
 class StagedExtracts:
     """Orders and order lines staged by landing-folder date.
 
-    ``<root>/<table>/FilePathDate=yyyy-MM-dd/part-*.parquet`` holds every raw
-    row of that folder, columns unchanged. Staging happens once; a later run
-    finds the ``_SUCCESS`` marker and reuses it. A filter on ``FilePathDate``
-    is a partition filter, so a one-day read lists and reads one folder.
+    ``<root>/<table>/batch=<id>/FilePathDate=yyyy-MM-dd/part-*.parquet`` holds
+    every raw row of that folder, columns unchanged. Each batch lists the
+    landed files it was made of; files that landed since are staged as a
+    further batch, and a batch with a file that has changed or gone is no
+    longer read. A filter on ``FilePathDate`` is a partition filter, so a
+    one-day read opens only that day's folders.
     """
 
     TABLES = ("sales_orders", "sales_order_lines")
@@ -193,24 +174,31 @@ class StagedExtracts:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def ensure(self, table: str) -> None:
+    def ensure(self, table: str) -> list[str]:
+        """Stage the files that are not staged yet; returns the folders of all current batches."""
         target = self.path(table)
-        if fs.exists(self.spark, f"{target}/_SUCCESS"):
-            return
-        staging = fs.staging_path(self.root, table)
-        df = self.landing.with_folder_date(table)
-        # Range-partition by folder date with the id as tie-breaker: each task
-        # writes a few contiguous days, and a busy day spreads over tasks.
-        key = "order_id"
-        (df.repartitionByRange(lake.write_parallelism(self.spark), FOLDER_DATE, key)
-           .write.partitionBy(FOLDER_DATE).parquet(staging))
-        if fs.exists(self.spark, f"{target}/_SUCCESS"):
-            # Another run staged the same table meanwhile; keep its copy.
-            fs.delete_own(self.spark, staging)
-            return
-        if fs.exists(self.spark, target):
-            raise FileExistsError(f"incomplete staging folder in the way: {target}")
-        fs.rename(self.spark, staging, target)
+        missing = fs.file_keys(self.spark, self.landing.path(table))
+        batches: dict[str, set[str]] = {}
+        if fs.child_dirs(self.spark, target):
+            lists = self.spark.read.text(f"{target}/batch=*/_files").select("value", "_metadata.file_path")
+            for key, file in lists.collect():
+                batches.setdefault(file.split("/_files/")[0].rsplit("/", 1)[1], set()).add(key)
+        used = []
+        for name, keys in sorted(batches.items(), key=lambda x: (-len(x[1]), x[0])):
+            if keys <= missing.keys():
+                used.append(f"{target}/{name}")
+                missing = {k: v for k, v in missing.items() if k not in keys}
+        if missing:
+            staging = fs.staging_path(self.root, table)
+            rows = typed(self.spark.read.parquet(*missing.values()), table)
+            # A busy day may take several tasks; small days share one.
+            (rows.withColumn(FOLDER_DATE, folder_date("source_file", FOLDER_MARKERS[table]))
+             .repartitionByRange(lake.write_parallelism(self.spark), FOLDER_DATE, "order_id")
+             .write.partitionBy(FOLDER_DATE).parquet(staging))
+            self.spark.createDataFrame([(k,) for k in missing], "value string").coalesce(1).write.text(f"{staging}/_files")
+            used.append(f"{target}/batch={staging.rsplit('_', 1)[1]}")
+            fs.rename(self.spark, staging, used[-1])
+        return used
 
     def read(self, table: str, days: Column | None = None) -> DataFrame:
         """Rows with ``FilePathDate``, optionally only those of some folder days.
@@ -221,15 +209,15 @@ class StagedExtracts:
         """
         if days is None:
             return self.landing.with_folder_date(table)
-        self.ensure(table)
-        schema = T.StructType(schema_of(table).fields + [T.StructField(FOLDER_DATE, T.DateType())])
-        return self.spark.read.schema(schema).parquet(self.path(table)).where(days)
+        return self.read_staged(table).where(days)
 
     def read_staged(self, table: str) -> DataFrame:
         """The whole staged copy, partitioned by ``FilePathDate``."""
-        self.ensure(table)
+        batches = self.ensure(table)
         schema = T.StructType(schema_of(table).fields + [T.StructField(FOLDER_DATE, T.DateType())])
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*batches).drop("batch")
 
     def orders(self, days: Column | None = None) -> DataFrame:
         return self.read("sales_orders", days)

@@ -45,68 +45,55 @@ def orders_per_folder_day(spark: SparkSession, orders_path: str, checkpoint: str
 
 
 def fact_sales_ingest(spark: SparkSession, wh: Warehouse, lines_path: str, orders_path: str,
-                      checkpoint: str, output: str, max_wait_days: int | None = None) -> None:
-    """Append fact rows as lines and orders land, in either order.
-
-    A stream-stream inner join on the order id keeps both sides in state, so
-    a line waits for an order that lands later and vice versa; each pair is
-    emitted once. Keys come from the stored batch-01 dimensions (static
-    sides). The Parquet sink commits each micro-batch exactly once.
-
-    Without ``max_wait_days`` a row waits for its partner until the end of
-    the data, so the join state grows with the data. With it, both sides
-    carry a watermark on their landing-folder day and the join also requires
-    the two folder days to lie within ``max_wait_days`` of each other, which
-    lets Spark drop state older than that bound.
+                      checkpoint: str, output: str) -> None:
+    """Add fact rows as lines and orders land, in either order and however far apart.
+
+    Each micro-batch stores its lines and orders under ``<output>_landed`` and
+    joins them with those of all earlier ones, so the stream itself keeps no
+    state. What a micro-batch writes carries its number and replaces what a
+    stopped attempt of the same number left, so a restart doubles nothing.
     """
     wh.ensure_initial_dimensions()
-    lines = landed(spark, lines_path, "sales_order_lines").withColumn(
-        FOLDER_DATE, folder_date("source_file", LINES_FOLDER_MARKER))
-    orders = landed(spark, orders_path, "sales_orders").withColumn(
-        FOLDER_DATE, folder_date("source_file", ORDERS_FOLDER_MARKER))
-    if max_wait_days is None:
-        pairs = facts.order_pairs(lines, orders)
-    else:
-        pairs = _bounded_pairs(lines, orders, max_wait_days)
-    rows = facts.sales_facts(pairs, wh.dimension("customer", [1]), wh.dimension("stock_item", [1]),
-                             wh.landing.stock_items, wh.dimension("supplier", [1]))
-    _run(rows.writeStream.format("parquet").outputMode("append").partitionBy(facts.PATH_DATE)
-         .option("path", output).option("checkpointLocation", checkpoint))
-
-
-def _bounded_pairs(lines: DataFrame, orders: DataFrame, days: int) -> DataFrame:
-    wait = f"{days} days"
-    l = (lines.select("order_line_id", "order_id", "stock_item_id", "quantity", "unit_price",
-                      F.col(FOLDER_DATE).alias("LineFolderDate"),
-                      F.col(FOLDER_DATE).cast("timestamp").alias("_lt"))
-         .withWatermark("_lt", wait))
-    o = (orders.select(F.col("order_id").alias("_oid"), "customer_id", "order_date",
-                       F.col(FOLDER_DATE).alias("OrderFolderDate"),
-                       F.col(FOLDER_DATE).cast("timestamp").alias("_ot"))
-         .withWatermark("_ot", wait))
-    cond = ((l["order_id"] == o["_oid"])
-            & (l["_lt"] >= o["_ot"] - F.expr(f"INTERVAL {days} DAYS"))
-            & (l["_lt"] <= o["_ot"] + F.expr(f"INTERVAL {days} DAYS")))
-    return l.join(o, cond, "inner").drop("_oid", "_lt", "_ot")
+    lines = landed(spark, lines_path, "sales_order_lines").select(
+        "order_id", "order_line_id", "stock_item_id", "quantity", "unit_price",
+        F.lit(None).cast("bigint").alias("customer_id"), F.lit(None).cast("date").alias("order_date"),
+        folder_date("source_file", LINES_FOLDER_MARKER).alias(FOLDER_DATE), F.lit("line").alias("kind"))
+    orders = landed(spark, orders_path, "sales_orders").select(
+        "order_id", *[F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in
+                      ("order_line_id", "stock_item_id", "quantity", "unit_price")],
+        "customer_id", "order_date", folder_date("source_file", ORDERS_FOLDER_MARKER).alias(FOLDER_DATE),
+        F.lit("order").alias("kind"))
+    store = f"{output}_landed"
+
+    def join(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind").parquet(
+            f"{store}/batch={number}")
+        rows = spark.read.schema(batch.schema).option("basePath", store).parquet(f"{store}/batch=*")
+        rows = rows.where(F.col("batch") <= number)
+        line, order = rows.where("kind = 'line'"), rows.where("kind = 'order'")
+        fresh, earlier = F.col("batch") == number, F.col("batch") < number
+        pairs = facts.order_pairs(line.where(fresh), order).unionByName(
+            facts.order_pairs(line.where(earlier), order.where(fresh)))
+        found = facts.sales_facts(pairs, wh.dimension("customer", [1]), wh.dimension("stock_item", [1]),
+                                  wh.landing.stock_items, wh.dimension("supplier", [1]))
+        found.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(facts.PATH_DATE).parquet(
+            f"{output}/batch={number}")
+
+    _run(lines.union(orders).writeStream.foreachBatch(join).option("checkpointLocation", checkpoint))
 
 
 def supplier_changes_to_history(spark: SparkSession, wh: Warehouse, changes_path: str, checkpoint: str) -> None:
     """Append one supplier batch per arriving extract, in arrival order.
 
-    Each micro-batch names the extract dates it saw; every one not applied
-    yet is appended from all of its landed rows. A batch replayed after a
-    stop finds its extracts applied and changes nothing.
+    Rows of an extract that arrive later become a further batch. Batches are
+    named by extract date and micro-batch, so one that is replayed after a
+    stop finds its rows applied and changes nothing.
     """
     wh.ensure_dimension("supplier")
-    schema = schema_of("supplier_changes")
-
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        whole = typed(spark.read.schema(schema).parquet(changes_path), "supplier_changes")
-        dates = batch.select(folder_date("source_file", "landing/changes/").alias("d")).distinct()
-        arrived = whole.join(dates, folder_date("source_file", "landing/changes/") == dates["d"], "left_semi")
-        wh.append_supplier_extracts(feed=arrived)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        if not batch.isEmpty():
+            wh.append_supplier_extracts(feed=batch, part=f".{number}")
 
     _run(landed(spark, changes_path, "supplier_changes").writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint))

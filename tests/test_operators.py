@@ -91,14 +91,17 @@ def test_profile(spark):
         (4, 1, 2, D(2020, 1, 1), D(2021, 5, 2))
 
 
-def test_lookup_without_broadcast_matches_broadcast(spark):
+def test_lookup_gives_the_same_rows_by_any_join(spark):
     base = spark.range(0, 2000).select((F.col("id") % 50).alias("k"), F.col("id"))
     # One key holds a third of the rows, as a hot customer or item would.
     hot = spark.range(0, 1000).select(F.lit(7).cast("bigint").alias("k"), (F.col("id") + 5000).alias("id"))
     rows = base.unionByName(hot)
     table = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    a = sorted(tuple(r) for r in lookup(rows, table, "k", "k", {"v": "v"}, small=True).collect())
-    b = sorted(tuple(r) for r in lookup(rows, table, "k", "k", {"v": "v"}, small=False).collect())
+    a = sorted(tuple(r) for r in lookup(rows, table, "k", "k", {"v": "v"}).collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    b = sorted(tuple(r) for r in lookup(rows, table, "k", "k", {"v": "v"}).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert a == b and len(a) == 3000
 
 

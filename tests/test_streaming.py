@@ -28,17 +28,14 @@ def land(raw, marker, path, wave, after=None, upto=None, shift=0):
     raw.where(cond).write.mode("append").parquet(f"{path}/wave={wave}")
 
 
-def test_fact_ingest_with_a_lateness_bound(spark, small_dir):
+def test_fact_ingest_of_orders_that_land_years_later(spark, small_dir):
     run = tempfile.mkdtemp(prefix="ingest-")
     src = Landing(spark, small_dir)
     wh = jobs.warehouse(spark, small_dir, "initial")
     for wave, (after, upto) in enumerate([(None, CUT), (CUT, None)]):
-        # Orders land 30 days after their folder day, so lines wait for them.
+        # Orders land 900 days after their folder day, so lines wait for them.
         land(src.path_table("sales_order_lines"), LINES_FOLDER_MARKER, f"{run}/lines", wave, after, upto)
-        land(src.path_table("sales_orders"), ORDERS_FOLDER_MARKER, f"{run}/orders", wave, after, upto, shift=30)
-        streams.fact_sales_ingest(spark, wh, f"{run}/lines", f"{run}/orders", f"{run}/ckpt", f"{run}/fact",
-                                  max_wait_days=400)
+        land(src.path_table("sales_orders"), ORDERS_FOLDER_MARKER, f"{run}/orders", wave, after, upto, shift=900)
+        streams.fact_sales_ingest(spark, wh, f"{run}/lines", f"{run}/orders", f"{run}/ckpt", f"{run}/fact")
     got = spark.read.parquet(f"{run}/fact").select(*FACT_COLUMNS)
-    # Lines and orders of the same order land within days of each other, so
-    # a 400-day bound loses no pair.
     assert diff(got, duck(small_dir), FACT_INITIAL_LOAD) == ""
