@@ -13,7 +13,8 @@ computes that product only where it can reach the similarity:
 
 Texts with equal sets are one row of the matrix. A column that many rows have
 among their rarest lists no pairs: its rows are compared by blocks, on all of
-their rarest columns, and only a tree of the remaining pairs is kept.
+their rarest columns if their sizes allow it, and only a tree of the remaining
+pairs is kept. Columns with mostly the same rows are compared together.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.llm.components import components
@@ -100,7 +101,7 @@ def _set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def frequency_levels(texts: DataFrame, by_line: bool) -> np.ndarray:
-    """How far the columns of each counter lie above the mean frequency, counted over all texts."""
+    """How far the columns of each counter rise above the usual frequency, counted over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
@@ -126,7 +127,9 @@ def frequency_levels(texts: DataFrame, by_line: bool) -> np.ndarray:
     summed = texts.select("text").mapInArrow(count, kind).repartition(16, "part").mapInArrow(add, kind)
     for row in summed.collect():
         total[row["part"]] = np.frombuffer(row["counts"], np.uint64)
-    above = total.ravel() / max(1.0, total.mean())
+    # Rare columns fill all counters about evenly; what rises above their spread is a frequent column.
+    middle, high = np.percentile(total, [50, 84])
+    above = (total.ravel() - middle) / max(1.0, high - middle)
     return np.clip(2 * np.log2(np.maximum(above, 1)), 0, 60).astype(np.uint64)
 
 
@@ -242,6 +245,31 @@ def _able(block: Block) -> pa.RecordBatch:
     return spanning_links(np.array(block.set_ids), able)
 
 
+def _bundled(crowds: DataFrame) -> DataFrame:
+    """Turn the rows of crowded columns into groups to compare: ``root``, ``set_id``, ``size``.
+
+    A column is cut where the next larger set is too large to be similar, and
+    rows that are left alone go. Columns that have most of their rows in common
+    are merged: they mostly agree in the rows with the least hashes. A merged
+    group has all rows of its columns, so it still brings together every pair
+    that shares one of them, but once instead of once for each column.
+    """
+    # Bands of sizes are few, whatever the number of rows.
+    band = F.floor(F.log(F.col("size").cast("double")) * 8).cast("int")
+    crowds = crowds.withColumn("band", band)
+    by_size = Window.partitionBy("column").orderBy("band")
+    apart = F.coalesce(F.lag("most").over(by_size) * 100 < F.col("least") * SIMILAR, F.lit(False))
+    cuts = (crowds.groupBy("column", "band").agg(F.min("size").cast("long").alias("least"),
+                                                 F.max("size").cast("long").alias("most"))
+            .withColumn("apart", apart.cast("int"))
+            .select("column", "band", F.sum("apart").over(by_size).alias("part")))
+    parted = stored(crowds.join(cuts, ["column", "band"]).select("column", "part", "set_id", "size"))
+    least = [F.min(F.xxhash64("set_id", F.lit(seed))) for seed in range(2)]
+    roots = (parted.groupBy("column", "part").agg(F.xxhash64(*least).alias("root"), F.count("*").alias("rows"))
+             .where("rows > 1").drop("rows"))
+    return stored(parted.join(roots, ["column", "part"]).groupBy("root", "set_id").agg(F.max("size").alias("size")))
+
+
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """Group sets whose rarest columns allow the similarity: ``set_id`` and ``root``."""
     listed = sets.where(F.size("columns") > 0)
@@ -254,8 +282,8 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     bound = F.col("shared") + F.greatest(_beyond(F.col("size_a")), _beyond(F.col("size_b")))
     able = bound * (100 + SIMILAR) >= (F.col("size_a") + F.col("size_b")) * SIMILAR
 
-    crowds = found.where("shared = 0").select(F.col("a").alias("root"), F.col("b").alias("set_id"),
-                                              F.col("size_a").cast("int").alias("size"))
+    crowds = _bundled(found.where("shared = 0").select(
+        F.col("a").alias("column"), F.col("b").alias("set_id"), F.col("size_a").cast("int").alias("size")))
     wanted = sets.sparkSession.sparkContext.broadcast(membership_filter(crowds, "set_id"))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
