@@ -40,6 +40,8 @@ RUN = 5
 COUNTERS = 1 << 19
 #: A column lists its pairs up to this number of rows; more are compared by blocks.
 LISTED_ROWS = 32
+#: Tasks that the rows of one crowded column are spread over.
+SALTS = 8
 #: Pairs that are held before they are counted.
 HELD_PAIRS = 1 << 19
 #: Rows and set elements of a block of the product.
@@ -267,7 +269,11 @@ def _bundled(crowds: DataFrame) -> DataFrame:
     least = [F.min(F.xxhash64("set_id", F.lit(seed))) for seed in range(2)]
     roots = (parted.groupBy("column", "part").agg(F.xxhash64(*least).alias("root"), F.count("*").alias("rows"))
              .where("rows > 1").drop("rows"))
-    return stored(parted.join(roots, ["column", "part"]).groupBy("root", "set_id").agg(F.max("size").alias("size")))
+    # The rows of one column are spread over several tasks.
+    roots = roots.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = parted.withColumn("salt", F.pmod(F.xxhash64("set_id"), F.lit(SALTS)).cast("int"))
+    return stored(salted.join(roots, ["column", "part", "salt"])
+                  .groupBy("root", "set_id").agg(F.max("size").alias("size")))
 
 
 def candidate_groups(sets: DataFrame) -> DataFrame:
