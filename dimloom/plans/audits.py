@@ -111,3 +111,10 @@ def dimension_keys(name: str, dim: DataFrame, key: str, member: str, active: F.C
         F.lit(name).alias("dimension"), *[F.col(c).cast("bigint") for c in
                                           ("row_count", "distinct_keys", "min_key", "max_key", "members",
                                            "active_members")])
+
+
+def supplier_key_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows per supplier key in two states of a fact; rows without a key are counted under null."""
+    rows = (before.select("SupplierKey", F.lit(1).alias("before"), F.lit(0).alias("after"))
+            .union(after.select("SupplierKey", F.lit(0), F.lit(1))))
+    return rows.groupBy("SupplierKey").agg(F.sum("before").alias("RowsBefore"), F.sum("after").alias("RowsAfter"))

@@ -79,11 +79,14 @@ def fact_columns(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def sales_facts(pairs: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,
-                stock_items: DataFrame, dim_supplier: DataFrame) -> DataFrame:
-    """Fact rows with supplier keys from the given supplier dimension (one version each)."""
+                stock_items: DataFrame, dim_supplier: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows with supplier keys from the given supplier dimension (one version each).
+
+    ``extra`` names columns of ``pairs`` that the rows keep.
+    """
     items = item_keys(dim_stock_item, stock_items, dim_supplier)
     out = resolve_keys(pairs, dim_customer, items)
-    return fact_columns(out.withColumn(PATH_DATE, F.col("OrderFolderDate")), [PATH_DATE])
+    return fact_columns(out.withColumn(PATH_DATE, F.col("OrderFolderDate")), [*extra, PATH_DATE])
 
 
 def sales_facts_as_of(pairs: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,

@@ -25,7 +25,7 @@ from dimloom.functions.paths import LINES_FOLDER_MARKER, ORDERS_FOLDER_MARKER
 from dimloom.operators.history import as_of_lookup
 from dimloom.operators.lookups import lookup
 from dimloom.operators.profile import profile_columns
-from dimloom.plans import audits, current, dimensions, facts, reports, suppliers
+from dimloom.plans import audits, current, dimensions, facts, orders, reports, suppliers
 from dimloom.plans.warehouse import Warehouse
 from dimloom.session import shared_dir
 from dimloom.sources import delimited, export, lake
@@ -36,6 +36,8 @@ MANUAL_DAY = dt.date(2021, 4, 18)
 DAILY_DAY = dt.date(2021, 4, 19)
 CHANGE_EXTRACT = dt.date(2021, 6, 22)
 SAMPLE_ORDER_DAY = dt.date(2017, 2, 16)
+INITIAL_LOAD_DAY = dt.date(2021, 4, 17)
+FORECAST_MONTH = dt.date(2021, 10, 1)
 VERSION_SUPPLIERS = [5, 14]
 HISTORY_SUPPLIERS = [1, 5, 14]
 ORDER_SPAN = (dt.date(2017, 1, 1), dt.date(2021, 12, 31))
@@ -216,6 +218,18 @@ def fact_full_load_scd2(spark: SparkSession, landing_dir: str) -> DataFrame:
     return wh.fact("sales_pit").drop(facts.PATH_DATE)
 
 
+def restate_fact_supplier_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Restate the fact with supplier versions ordered by date, and count the rows each version had and has.
+
+    Backdated changes leave overlapping validity in key order, which repeats
+    or misassigns lines; in date order every line has one version at most.
+    """
+    wh = _replay(spark, landing_dir)
+    wh.ensure_fact("sales_pit", point_in_time=True)
+    wh.ensure_fact("sales_restated", point_in_time=True, history=suppliers.dated_versions(wh.dimension("supplier")))
+    return audits.supplier_key_changes(wh.fact("sales_pit"), wh.fact("sales_restated"))
+
+
 def fact_backfill_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Point-in-time daily loads over the whole order span, resumable by day."""
     wh = _replay(spark, landing_dir)
@@ -469,6 +483,25 @@ def current_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
                                   "order_line_id", src.version("sales_order_lines"))
 
 
+# ----- purchasing and fulfilment ------------------------------------------------------
+
+def order_fulfilment_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How far each current order has been picked."""
+    return orders.fulfilment(current_orders(spark, landing_dir), current_order_lines(spark, landing_dir))
+
+
+def stock_items_bought_together(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Pairs of stock items in the same orders with their lift, for cross-selling and placement."""
+    src = landing(spark, landing_dir)
+    return orders.bought_together(src.sales_order_lines, src.sales_orders, src.stock_items)
+
+
+def stock_item_demand_forecast(spark: SparkSession, landing_dir: str, first: dt.date = FORECAST_MONTH) -> DataFrame:
+    """Each stock item's forecast for three months from ``first``, beside what was sold."""
+    return orders.demand_forecast(current_order_lines(spark, landing_dir), current_orders(spark, landing_dir),
+                                  landing(spark, landing_dir).stock_items, first)
+
+
 # ----- entry points ------------------------------------------------------------------
 
 def warehouse_initial_build(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -478,6 +511,16 @@ def warehouse_initial_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.sales_by_month(wh.fact(), wh.date_dimension())
 
 
+def warehouse_build_with_daily_loads(spark: SparkSession, landing_dir: str,
+                                     cutoff: dt.date = INITIAL_LOAD_DAY) -> DataFrame:
+    """Load the fact up to ``cutoff``, add each later day to it, and return sales by month over all loads."""
+    wh = warehouse(spark, landing_dir, "initial")
+    name = f"sales_since_{cutoff}"
+    wh.load_landed_days(cutoff, name)
+    wh.fact(name).createOrReplaceTempView("fact_sales_loads")
+    return reports.sales_by_month(spark.table("fact_sales_loads"), wh.date_dimension())
+
+
 def warehouse_daily_run(spark: SparkSession, landing_dir: str, day: dt.date | str = CHANGE_EXTRACT) -> DataFrame:
     """Apply the supplier extracts up to ``day``, then load ``day`` point in time."""
     d = as_date(day)

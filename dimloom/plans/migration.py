@@ -6,11 +6,9 @@ Earlier loads wrote the fact at three depths under one root:
 - ``incremental/yyyy-MM-dd/``   a daily load, folder named by its day
 - ``incremental/yyyy/MM/dd/``   a daily load, one folder per date part
 
-The target layout is ``<fact>/SalesOrderPathDate=yyyy-MM-dd/``. A daily
-folder holds the day as loaded most recently, so it replaces the rows the
-full load had for that day; rows of the full load take the landing-folder
-day of their order. Nothing is dropped or counted twice: every output row
-comes from exactly one source folder, and the per-day counts are checked.
+The target layout is ``<fact>/SalesOrderPathDate=yyyy-MM-dd/``. Every row of
+the full load is kept once, in the folder of the day on which its own order
+row landed. A daily load adds only rows that the full load lacks.
 """
 
 from __future__ import annotations
@@ -18,61 +16,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.functions.dates import date_key
 from dimloom.functions.paths import ORDERS_FOLDER_MARKER, folder_date, glob_regex
+from dimloom.operators.lookups import lookup
 from dimloom.plans.facts import FACT_COLUMNS, FACT_SCHEMA, PATH_DATE
 from dimloom.sources import fs, lake
 
-LAYOUTS = {
-    "initial": "initial/*.parquet",
-    "day": "incremental/*/*.parquet",
-    "date_parts": "incremental/*/*/*/*.parquet",
-}
+FULL_LOAD = "initial/*.parquet"
+DAILY_LOADS = ["incremental/*/*.parquet", "incremental/*/*/*/*.parquet"]
 
 
 def _read(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(f"{root.rstrip('/')}/{glob}").select(
-        *FACT_COLUMNS, F.col("_metadata.file_path").alias("_path"))
-
-
-def old_layout_rows(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
-    """Every row of the old folders with the day it belongs to and its source layout."""
-    parts = []
-    day_glob, parts_glob = LAYOUTS["day"], LAYOUTS["date_parts"]
-    if fs.exists(spark, f"{root}/incremental"):
-        day_rows = _read(spark, root, day_glob)
-        day = F.to_date(F.regexp_extract("_path", glob_regex(day_glob), 1), "yyyy-MM-dd")
-        parts.append(day_rows.where(F.regexp_extract("_path", glob_regex(day_glob), 1).rlike(r"^\d{4}-\d{2}-\d{2}$"))
-                     .withColumn(PATH_DATE, day).withColumn("_layout", F.lit("day")))
-        dp_rows = _read(spark, root, parts_glob)
-        rx = glob_regex(parts_glob)
-        ymd = F.concat_ws("-", *[F.regexp_extract("_path", rx, i) for i in (1, 2, 3)])
-        parts.append(dp_rows.withColumn(PATH_DATE, F.to_date(ymd, "yyyy-MM-dd"))
-                     .withColumn("_layout", F.lit("date_parts")))
-    if fs.exists(spark, f"{root}/initial"):
-        # Full-load rows take their order's earliest landing-folder day; the
-        # orders are reduced to one row per id before the join.
-        first_day = (orders.groupBy(F.col("order_id").alias("_oid"))
-                     .agg(F.min(folder_date("source_file", ORDERS_FOLDER_MARKER)).alias(PATH_DATE)))
-        init = _read(spark, root, LAYOUTS["initial"])
-        parts.append(init.join(first_day, init["OrderID"] == first_day["_oid"], "left").drop("_oid")
-                     .withColumn("_layout", F.lit("initial")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def migrate(spark: SparkSession, old_root: str, orders: DataFrame, target: str) -> DataFrame:
-    """Write the single-layout fact at ``target`` and return per-day row checks."""
-    rows = old_layout_rows(spark, old_root, orders)
-    daily_days = rows.where(F.col("_layout") != "initial").select(PATH_DATE).distinct()
-    kept = rows.join(daily_days.withColumn("_daily", F.lit(True)), PATH_DATE, "left")
-    kept = kept.where((F.col("_layout") != "initial") | F.col("_daily").isNull())
-    lake.write_table(kept.select(*FACT_COLUMNS, PATH_DATE), target, partition_by=PATH_DATE,
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{root.rstrip('/')}/{glob}")
+
+
+def daily_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the daily loads with the day that their folders name."""
+    rows = spark.createDataFrame([], FACT_SCHEMA).withColumn(PATH_DATE, F.lit(None).cast("date"))
+    for glob in DAILY_LOADS if fs.exists(spark, f"{root}/incremental") else []:
+        parts = [F.regexp_extract("_metadata.file_path", glob_regex(glob), i + 1) for i in range(glob.count("*") - 1)]
+        day = F.try_to_timestamp(F.concat_ws("-", *parts), F.lit("yyyy-MM-dd")).cast("date")
+        rows = rows.union(_read(spark, root, glob).select(*FACT_COLUMNS, day.alias(PATH_DATE)))
+    return rows
+
+
+def full_rows(spark: SparkSession, root: str, orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Rows of the full load with the day on which each one's order row landed.
+
+    An order that landed several times has that many equal rows for a line;
+    they are dealt out over its days. A row whose order is unknown keeps a
+    null day.
+    """
+    if not fs.exists(spark, f"{root}/initial"):
+        return spark.createDataFrame([], FACT_SCHEMA).withColumn(PATH_DATE, F.lit(None).cast("date"))
+    landed = lookup(orders, dim_customer, "customer_id", "CustomerID", {"CustomerKey": "_customer"})
+    days = (landed.groupBy(F.col("order_id").alias("_order"), date_key("order_date").alias("_date"), "_customer")
+            .agg(F.sort_array(F.collect_list(folder_date("source_file", ORDERS_FOLDER_MARKER))).alias("_days")))
+    rows = _read(spark, root, FULL_LOAD).groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    own = ((F.col("OrderID") == F.col("_order")) & F.col("OrderDateKey").eqNullSafe(F.col("_date"))
+           & F.col("CustomerKey").eqNullSafe(F.col("_customer")))
+    return (rows.join(days, own, "left")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)))
+            .select(*FACT_COLUMNS, F.get("_days", (F.col("_copy") % F.size("_days")).cast("int")).alias(PATH_DATE)))
+
+
+def migrate(spark: SparkSession, old_root: str, orders: DataFrame, dim_customer: DataFrame, target: str) -> DataFrame:
+    """Write the single-layout fact at ``target`` and return it; fail if it lost or doubled rows.
+
+    ``orders`` are the landed order rows and ``dim_customer`` the customer
+    dimension that the full load took its keys from.
+    """
+    full = full_rows(spark, old_root, orders, dim_customer)
+    daily = daily_rows(spark, old_root)
+    lake.write_table(full.union(daily.exceptAll(full)), target, partition_by=PATH_DATE,
                      range_by=[PATH_DATE, "OrderID"])
-    written = (spark.read.parquet(target).groupBy(PATH_DATE)
-               .agg(F.count(F.lit(1)).cast("bigint").alias("written_rows")))
-    expected = kept.groupBy(PATH_DATE).agg(F.count(F.lit(1)).cast("bigint").alias("source_rows"))
-    return expected.join(written, PATH_DATE, "full").select(
-        PATH_DATE, F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
-        F.coalesce("written_rows", F.lit(0)).alias("written_rows"))
+    written = lake.read_table(spark, target, full.schema)
+    old = daily.select(FACT_COLUMNS)
+    if fs.exists(spark, f"{old_root}/initial"):
+        loaded = _read(spark, old_root, FULL_LOAD).select(FACT_COLUMNS)
+        old = loaded.union(old.exceptAll(loaded))
+    moved = written.select(FACT_COLUMNS)
+    if not (old.exceptAll(moved).isEmpty() and moved.exceptAll(old).isEmpty()):
+        raise ValueError(f"the fact at {target} does not hold the rows of {old_root}")
+    return written

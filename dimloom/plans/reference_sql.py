@@ -446,6 +446,43 @@ EXPORT_SCHEMA_TABLES = "\nUNION ALL\n".join(
               "purchasing_suppliers", "supplier_changes", "cities", "state_provinces", "countries",
               "reference_codes", "calendar_days"))
 
+WAREHOUSE_BUILD_WITH_DAILY_LOADS = SALES_BY_MONTH.replace(
+    "GROUP BY", """WHERE greatest(f.LineFolderDate, f.SalesOrderPathDate) <= DATE '2021-04-17'
+  OR f.LineFolderDate = f.SalesOrderPathDate
+GROUP BY""")
+
+RESTATE_FACT_SUPPLIER_KEYS = f"""WITH {FACT_INPUTS}, {supplier_history()},
+starts AS (SELECT SupplierID, ValidFromDate, max(SupplierKey) AS SupplierKey FROM hist GROUP BY 1, 2),
+rows AS (
+  SELECT (SELECT arg_max(s.SupplierKey, s.ValidFromDate) FROM starts s
+          WHERE s.SupplierID = p.ItemSupplierID AND s.ValidFromDate <= p.OrderDate) AS SupplierKey, 0 AS b, 1 AS a
+  FROM pairs p
+  UNION ALL
+  SELECT h.SupplierKey, 1, 0 FROM pairs p
+  LEFT JOIN hist h ON h.SupplierID = p.ItemSupplierID AND p.OrderDate BETWEEN h.ValidFromDate AND h.ValidToDate)
+SELECT CAST(SupplierKey AS BIGINT) AS SupplierKey, CAST(sum(b) AS BIGINT) AS RowsBefore,
+  CAST(sum(a) AS BIGINT) AS RowsAfter
+FROM rows GROUP BY 1"""
+
+ORDER_FULFILMENT_SNAPSHOT = f"""WITH o AS ({CURRENT_ORDERS}), l AS ({CURRENT_ORDER_LINES})
+SELECT o.order_id AS OrderID, any_value(o.customer_id) AS CustomerID, any_value(o.order_date) AS OrderDate,
+  any_value(o.expected_delivery_date) AS ExpectedDeliveryDate, count(l.order_line_id) AS LineCount,
+  count(l.picking_completed_when) AS PickedLineCount, CAST(sum(l.quantity) AS BIGINT) AS OrderedQuantity,
+  CAST(sum(l.picked_quantity) AS BIGINT) AS PickedQuantity,
+  CASE WHEN count(l.order_line_id) = count(l.picking_completed_when) THEN max(l.picking_completed_when) END
+    AS PickingCompletedWhen
+FROM o LEFT JOIN l ON l.order_id = o.order_id GROUP BY o.order_id"""
+
+STOCK_ITEMS_BOUGHT_TOGETHER = """WITH held AS (
+  SELECT DISTINCT order_id, stock_item_id FROM sales_order_lines
+  WHERE order_id IN (SELECT order_id FROM sales_orders) AND stock_item_id IN (SELECT stock_item_id FROM stock_items)),
+sold AS (SELECT stock_item_id, count(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.stock_item_id AS x, b.stock_item_id AS y, count(*) AS n
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.stock_item_id < b.stock_item_id GROUP BY 1, 2)
+SELECT x AS StockItemID, y AS OtherStockItemID, pairs.n AS OrdersTogether,
+  pairs.n * (SELECT count(DISTINCT order_id) FROM held) / (a.n * b.n) AS Lift
+FROM pairs JOIN sold a ON a.stock_item_id = x JOIN sold b ON b.stock_item_id = y"""
+
 # Query name → reference SQL. Queries whose result is an estimate (approximate
 # counts and quantiles) or that name a catalog schema have no entry here; their
 # tests check the stated error bounds instead.
@@ -500,6 +537,10 @@ REFERENCE_SQL = {
     "current_order_lines": CURRENT_ORDER_LINES,
     "warehouse_initial_build": WAREHOUSE_INITIAL_BUILD,
     "warehouse_daily_run": WAREHOUSE_DAILY_RUN,
+    "warehouse_build_with_daily_loads": WAREHOUSE_BUILD_WITH_DAILY_LOADS,
+    "restate_fact_supplier_keys": RESTATE_FACT_SUPPLIER_KEYS,
+    "order_fulfilment_snapshot": ORDER_FULFILMENT_SNAPSHOT,
+    "stock_items_bought_together": STOCK_ITEMS_BOUGHT_TOGETHER,
     "top_stock_items_per_year": TOP_STOCK_ITEMS_PER_YEAR,
     "sales_by_year_customer_category": SALES_BY_YEAR_CUSTOMER_CATEGORY,
 }

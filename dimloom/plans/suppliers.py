@@ -91,3 +91,14 @@ def interval_anomalies(history: DataFrame) -> DataFrame:
                .select("SupplierKey", "SupplierID", "ValidFromDate", "ValidToDate")
                .withColumn("Anomaly", F.lit("overlap")))
     return empty.unionByName(inverted).unionByName(overlap)
+
+
+def dated_versions(dimension: DataFrame) -> DataFrame:
+    """Supplier versions whose validity follows their dates, so that none overlap.
+
+    Of versions that start on one day the one with the highest key counts. It
+    ends the day before the supplier's next version starts.
+    """
+    starts = dimension.groupBy("SupplierID", "ValidFromDate").agg(F.max("SupplierKey").alias("SupplierKey"))
+    following = F.lead("ValidFromDate").over(Window.partitionBy("SupplierID").orderBy("ValidFromDate"))
+    return starts.withColumn("ValidToDate", F.coalesce(F.date_sub(following, 1), F.lit("9999-12-31").cast("date")))

@@ -186,15 +186,20 @@ class Warehouse:
         return (self.dimension("customer", [1]), self.dimension("stock_item", [1]),
                 self.landing.stock_items)
 
-    def ensure_fact(self, name: str = "sales", point_in_time: bool = False) -> None:
-        """Write the full fact unless it holds all that has landed: every pair, keys from the stored dimensions."""
+    def ensure_fact(self, name: str = "sales", point_in_time: bool = False,
+                    history: DataFrame | None = None) -> None:
+        """Write the full fact unless it holds all that has landed: every pair, keys from the stored dimensions.
+
+        A fact in point of time takes supplier keys from ``history``, by default the stored one.
+        """
         cust, item, stock = self._initial_inputs()
         path = self._follow_landing(name)
         if fs.exists(self.spark, path):
             return
         pairs = facts.order_pairs(self.staged.lines(), self.staged.orders())
         if point_in_time:
-            rows = facts.sales_facts_as_of(pairs, cust, item, stock, self.supplier_history())
+            history = self.supplier_history() if history is None else history
+            rows = facts.sales_facts_as_of(pairs, cust, item, stock, history)
         else:
             rows = facts.sales_facts(pairs, cust, item, stock, self.dimension("supplier", [1]))
         lake.write_table(rows, path, partition_by=facts.PATH_DATE, range_by=[facts.PATH_DATE, "OrderID"])
@@ -215,6 +220,43 @@ class Warehouse:
         return lake.replace_day(self.day_rows(d, point_in_time, history_batches),
                                 self.fact_path(name), facts.PATH_DATE, d)
 
+    def load_landed_days(self, cutoff: dt.date, name: str) -> list[dt.date]:
+        """Bring a fact up to date that an initial load up to ``cutoff`` and a load for each later day share.
+
+        The initial load pairs all lines and orders that landed up to
+        ``cutoff``; a daily load pairs those that landed on its day. Both write
+        folders named by the order's landing day below one root. How many rows
+        each load has seen is recorded once its folders are in place, so a
+        later run loads only what has landed since, and replaces the folders
+        of those days. Returns the loaded days, ``cutoff`` for the initial load.
+        """
+        cust, item, stock = self._initial_inputs()
+        load = F.greatest(F.col("FilePathDate"), F.lit(cutoff)).alias("day")
+        inputs = [x.where("FilePathDate IS NOT NULL") for x in (self.staged.lines(), self.staged.orders())]
+        # One row per calendar day, whatever the number of orders.
+        landed = {r["day"]: r["n"] for r in inputs[0].select(load).union(inputs[1].select(load))
+                  .groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+        state = self.state_path(f"{name}_loads")
+        seen = {}
+        if fs.has_data_files(self.spark, state):
+            seen = {r["day"]: r["n"] for r in
+                    self.spark.read.parquet(state).groupBy("day").agg(F.max("n").alias("n")).collect()}
+        todo = sorted(d for d, n in landed.items() if seen.get(d) != n)
+        if not todo:
+            return []
+        later = F.col("FilePathDate").isin([d for d in todo if d > cutoff])
+        pairs = facts.same_day_pairs(self.staged.lines(later), self.staged.orders(later))
+        if cutoff in todo:
+            early = F.col("FilePathDate") <= F.lit(cutoff)
+            pairs = pairs.unionByName(facts.order_pairs(self.staged.lines(early), self.staged.orders(early)))
+        rows = facts.sales_facts(pairs, cust, item, stock, self.dimension("supplier", [1]))
+        (rows.repartitionByRange(lake.write_parallelism(self.spark), facts.PATH_DATE, "OrderID")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(facts.PATH_DATE)
+         .parquet(self.fact_path(name)))
+        marks = self.spark.createDataFrame([(d, landed[d]) for d in todo], "day date, n bigint")
+        marks.coalesce(1).write.mode("append").parquet(state)
+        return todo
+
     def completed_days(self, name: str) -> set[dt.date]:
         path = self.state_path(f"{name}_days{self._versions.get(name, '')}")
         if not fs.has_data_files(self.spark, path):

@@ -52,6 +52,7 @@ def fact_sales_ingest(spark: SparkSession, wh: Warehouse, lines_path: str, order
     joins them with those of all earlier ones, so the stream itself keeps no
     state. What a micro-batch writes carries its number and replaces what a
     stopped attempt of the same number left, so a restart doubles nothing.
+    ``DaysWaited`` tells how many days after its line an order landed.
     """
     wh.ensure_initial_dimensions()
     lines = landed(spark, lines_path, "sales_order_lines").select(
@@ -74,8 +75,9 @@ def fact_sales_ingest(spark: SparkSession, wh: Warehouse, lines_path: str, order
         fresh, earlier = F.col("batch") == number, F.col("batch") < number
         pairs = facts.order_pairs(line.where(fresh), order).unionByName(
             facts.order_pairs(line.where(earlier), order.where(fresh)))
+        pairs = pairs.withColumn("DaysWaited", F.date_diff("OrderFolderDate", "LineFolderDate"))
         found = facts.sales_facts(pairs, wh.dimension("customer", [1]), wh.dimension("stock_item", [1]),
-                                  wh.landing.stock_items, wh.dimension("supplier", [1]))
+                                  wh.landing.stock_items, wh.dimension("supplier", [1]), ("DaysWaited",))
         found.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(facts.PATH_DATE).parquet(
             f"{output}/batch={number}")
 
