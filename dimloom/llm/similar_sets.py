@@ -171,10 +171,10 @@ def text_sets(texts: DataFrame, by_line: bool, levels: np.ndarray) -> DataFrame:
         sign, "id long, line int, set_id long, size int, columns array<long>")
 
 
-def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_columns(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Count the columns that pairs of rows share, over input sorted by column and row.
 
-    A crowded column gives its rows instead: ``a`` is the column, ``b`` the
+    A crowded column, one of more than ``most`` rows, gives its rows instead: ``a`` is the column, ``b`` the
     row and ``shared`` is 0.
     """
     names = ["a", "b", "size_a", "size_b", "shared"]
@@ -211,11 +211,11 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         heads = np.flatnonzero(np.concatenate([[True], rest[1:, 0] != rest[:-1, 0]]))
         sizes = np.diff(np.append(heads, len(rest)))
         # The last column may go on in the next batch, unless it is crowded already.
-        done = sizes > LISTED_ROWS
+        done = sizes > most
         done[:-1] = True
         if batch is None:
             done[-1] = True
-        many = (sizes > LISTED_ROWS) | (rest[heads, 0] == crowded)
+        many = (sizes > most) | (rest[heads, 0] == crowded)
         if many.any():
             yield crowd(rest[np.repeat(many, sizes)])
             crowded = rest[heads[many][-1], 0]
@@ -280,9 +280,9 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     """Group sets whose rarest columns allow the similarity: ``set_id`` and ``root``."""
     listed = sets.where(F.size("columns") > 0)
     columns = listed.select(F.explode("columns").alias("column"), "set_id", "size")
-    kind = "a long, b long, size_a long, size_b long, shared long"
+    kind, most = "a long, b long, size_a long, size_b long, shared long", LISTED_ROWS
     found = stored(columns.repartition("column").sortWithinPartitions("column", "set_id")
-                   .mapInArrow(_shared_columns, kind))
+                   .mapInArrow(lambda batches: _shared_columns(batches, most), kind))
     pairs = found.where("shared > 0").groupBy("a", "b").agg(
         F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"), F.sum("shared").alias("shared"))
     bound = F.col("shared") + F.greatest(_beyond(F.col("size_a")), _beyond(F.col("size_b")))
