@@ -72,3 +72,15 @@ def test_an_extract_in_two_parts_is_stored_whole(spark, landing):
         for _ in range(2):
             wh.append_supplier_extracts(feed=spark.createDataFrame(part, feed.schema), part=f".{number}")
     assert wh.dimension("supplier").count() == wh.dimension("supplier", [1]).count() + len(rows)
+
+
+def test_only_new_days_are_added_to_the_shared_fact(spark, landing):
+    wh = jobs.warehouse(spark, landing, "initial")
+    cutoff = dt.date(2021, 12, 1)
+    assert wh.load_landed_days(cutoff, "shared")[0] == cutoff
+    before = wh.fact("shared").count()
+    assert wh.load_landed_days(cutoff, "shared") == []
+    lines = land_day(spark, landing)
+    wh = jobs.warehouse(spark, landing, "initial")
+    assert wh.load_landed_days(cutoff, "shared") == [NEW_DAY]
+    assert wh.fact("shared").count() == before + lines
