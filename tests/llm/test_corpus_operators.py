@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dimloom.llm import attention, text_scores
@@ -142,8 +143,22 @@ def test_windows_score_each_subword_once():
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a subword vocabulary")
-def test_scores_of_texts(corpus, monkeypatch):
-    monkeypatch.setattr(text_scores, "ALL_WINDOWS", 500)
+def test_training_reads_every_subword():
+    texts = pa.array([" ".join(sentence(40, i)) for i in range(300)] + [" ".join(sentence(30_000, 7)), None])
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], text_scores.VOCABULARY), "rb") as file:
+        rows = list(text_scores._count_words(file.read(), iter([pa.record_batch([texts], ["text"])])))
+    counts = next(np.frombuffer(r["counts"][0].as_py(), np.int64) for r in rows if r["kind"][0].as_py() == 1)
+    kept = [r.select(["keys", "counts"]) for r in rows if r["kind"][0].as_py() == 2]
+    # Classes above the marks for places outside of a text.
+    windows = np.concatenate(list(text_scores._shuffled_windows(
+        kept, np.arange(1 << 16) + attention.EMPTY + 1, np.random.default_rng(0))))
+    scored = windows[:, -attention.SCORED:]
+    learned = np.bincount(scored[scored > attention.EMPTY] - attention.EMPTY - 1, minlength=1 << 16)
+    assert learned.tolist() == counts.tolist()
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a subword vocabulary")
+def test_scores_of_texts(corpus):
     texts = corpus.selectExpr("doc_id AS id", "text")
     training = texts.where("id % 2 = 0")
     found = {r.id: r for r in text_scores.score_texts(
