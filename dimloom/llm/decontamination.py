@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import itertools
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.llm.alignment import align
 from dimloom.llm.tables import may_contain, membership_filter, stored
 from dimloom.llm.words import NOT_LETTERS, Words, batch_words, runs
 
-#: Words of a seed, and seeds of an item of which the rarest is searched for.
-SEED, CHOICE = 3, 6
+#: Words of a seed.
+SEED = 3
 #: Words that are aligned before and after a seed.
 MARGIN = 128
 #: Share of a full match from which a document counts as contaminated.
@@ -42,9 +41,8 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in batch_words(batch.column(1), NOT_LETTERS):
             seeds, starts = _row_runs(words)
             rows = np.searchsorted(words.bounds, starts, "right") - 1
-            yield pa.record_batch([batch.column(0).take(pa.array(rows + words.first)),
-                                   pa.array(starts - words.bounds[rows]), pa.array(seeds)],
-                                  ["item_id", "place", "seed"])
+            yield pa.record_batch([batch.column(0).take(pa.array(rows + words.first)), pa.array(seeds)],
+                                  ["item_id", "seed"])
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +52,16 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], ["item_id", "item_words"])
 
 
+def _score(text: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
+    """Alignment of an item, without the work where too few of its words occur to reach ``LEAKED``."""
+    if np.isin(item, text).sum() < LEAKED * len(item):
+        return 0.0, 0, -1
+    return align(text, item)
+
+
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [align(np.frombuffer(text, np.uint64), np.frombuffer(item, np.uint64)) for text, item in
+        found = [_score(np.frombuffer(text, np.uint64), np.frombuffer(item, np.uint64)) for text, item in
                  zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)]
         start = batch.column(2).to_numpy()
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array([x[0] for x in found], pa.float64()),
@@ -70,41 +75,23 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``score`` (share of a full match, 1 for an
     exact copy) and the aligned words ``first_word`` to ``last_word`` of the
-    document, counted in runs of letters from 0. Of each six neighbouring
-    three-word runs of an item the one that is rarest in the documents is a
-    seed; documents with a seed are aligned around it. Texts without letters
+    document, counted in runs of letters from 0. Every run of three words of an
+    item is a seed, so an edited copy is found by any run that its edits leave;
+    documents are aligned around the seeds they have. Texts without letters
     match nothing; rows without an id are left out.
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL")
-    grams = stored(items.mapInArrow(_item_seeds, "item_id long, place long, seed long"))
-    known = context.broadcast(membership_filter(grams, "seed"))
-
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[int] = Counter()
-        for batch in batches:
-            for words in batch_words(batch.column(0), NOT_LETTERS):
-                seeds, _ = _row_runs(words)
-                counts.update(seeds[may_contain(known.value, seeds)].tolist())
-            if len(counts) > 1 << 18:
-                yield pa.record_batch([pa.array(list(counts)), pa.array(list(counts.values()))], ["seed", "n"])
-                counts.clear()
-        yield pa.record_batch([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())],
-                              ["seed", "n"])
-
-    common = texts.select("text").mapInArrow(frequencies, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    near = Window.partitionBy("item_id").orderBy("place").rowsBetween(0, CHOICE - 1)
-    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "seed")).over(near)
-    seeds = stored(grams.join(common, "seed", "left").select("item_id", rarest["seed"].alias("seed")).distinct())
-    chosen = context.broadcast(membership_filter(seeds, "seed"))
+    seeds = stored(items.mapInArrow(_item_seeds, "item_id long, seed long").distinct())
+    known = context.broadcast(membership_filter(seeds, "seed"))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for words in batch_words(batch.column(1), NOT_LETTERS):
                 seeds, starts = _row_runs(words)
-                hit = may_contain(chosen.value, seeds)
+                hit = may_contain(known.value, seeds)
                 order = np.argsort(starts[hit], kind="stable")
                 seeds, starts = seeds[hit][order], starts[hit][order]
                 rows = np.searchsorted(words.bounds, starts, "right") - 1

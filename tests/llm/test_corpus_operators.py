@@ -37,6 +37,21 @@ def test_edited_benchmark_items_are_found(spark, corpus, nothing):
     assert contaminated(nothing, benchmark).count() == 0
 
 
+def test_copies_with_regular_edits_are_found(spark):
+    items = {i: sentence(40, 600 + i) for i in range(8)}
+    rows = []
+    for i, words in items.items():
+        for step in range(4, 9):
+            copy = [f"edit{chr(97 + step)}" if k % step == step - 1 else x for k, x in enumerate(words)]
+            rows.append((step, 100 * i + step, " ".join(sentence(50, 700 + i) + copy + sentence(50, 800 + i))))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()], "item_id long, text string")
+    # Copies with one distance between edits at a time, so that no other copy has the runs they lack.
+    for step in range(4, 9):
+        documents = spark.createDataFrame([r[1:] for r in rows if r[0] == step], "doc_id long, text string")
+        found = contaminated(documents, benchmark).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(100 * i + step, i) for i in items}
+
+
 def test_alignment_against_a_full_table():
     random = np.random.default_rng(3)
     for _ in range(40):
