@@ -48,7 +48,24 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
+def _one_row_of_each_id(documents: DataFrame) -> DataFrame:
+    """Of the rows that repeat an id, only the one with the greatest text; rows without an id all stay."""
+    repeated = stored(documents.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return documents
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    chosen = (documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+              .agg(F.max(F.struct("text", *others)).alias("row")).select("doc_id", "row.*"))
+    return documents.join(repeated, "doc_id", "left_anti").unionByName(stored(chosen)).select(documents.columns)
+
+
 def one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one row of each id."""
-    kept = similar_documents(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    """Keep the document with the smallest id of each near-duplicate group, and one row of each id.
+
+    Rows without ``doc_id`` belong to no group and all stay.
+    """
+    documents = _one_row_of_each_id(documents)
+    named = documents.where("doc_id IS NOT NULL")
+    kept = similar_documents(named).where("doc_id = component_id").select("doc_id")
+    return (named.join(kept, "doc_id", "left_semi").select(documents.columns)
+            .union(documents.where("doc_id IS NULL")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -55,6 +56,17 @@ def test_one_document_of_each_group_stays(corpus):
     assert kept == {root for _, _, root in expected_groups([(r.doc_id, r.text) for r in corpus.collect()])}
 
 
+def test_rows_without_an_id_stay_and_repeated_ids_give_one_row(corpus):
+    rows = corpus.where("doc_id = 1").selectExpr(
+        "explode(array(1L, 9001L, 9001L, null, null)) AS doc_id", "text", "lang", "source", "n_chars")
+    other = corpus.sparkSession.createDataFrame(
+        [(9004, None, None, None, 0), (9004, "words of its own that nothing else here has", None, None, 0)], corpus.schema)
+    before = [r.doc_id for r in one_of_each_group(corpus.sparkSession, corpus, "").collect()]
+    found = one_of_each_group(corpus.sparkSession, corpus.union(rows).union(other), "").collect()
+    assert Counter(r.doc_id for r in found) == Counter([*before, 9004, None, None])
+    assert next(r.text for r in found if r.doc_id == 9004).startswith("words")
+
+
 def test_later_similar_lines_go(corpus):
     rows = sorted((r.doc_id, r.text) for r in corpus.collect() if r.text is not None)
     seen, expected = [], {}
