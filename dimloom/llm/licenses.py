@@ -39,11 +39,35 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "All rights reserved": "All rights reserved.",
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    "ISC text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+} | {
+    f"{name} header": (
+        f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the GNU {title} "
+        f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+        "any later version.")
+    for name, kind, title, version in [
+        ("GPL-2.0", "program", "General Public License", "2"),
+        ("LGPL-2.1", "library", "Lesser General Public License", "2.1"),
+        ("LGPL-3.0", "program", "Lesser General Public License", "3"),
+        ("AGPL-3.0", "program", "Affero General Public License", "3")]
+} | {
+    f"CC-{code}-4.0 name": f"This work is licensed under a Creative Commons {title} 4.0 International License."
+    for code, title in [
+        ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
 }
 
 #: Words of a fingerprint; each two neighbouring ones of a template give one to the index.
 FINGERPRINT, WINDOW = 3, 2
-#: Words that an alignment may shift against the place where a fingerprint matched.
+#: Words that an alignment may shift against the place where a fingerprint matched; less than a template is long.
 BAND = 8
 #: Share of a full match from which a license is reported.
 COVERED = 0.8
@@ -70,7 +94,7 @@ def fingerprint_index(templates: Mapping[str, str]) -> tuple[np.ndarray, np.ndar
     return np.array(prints, np.uint64), np.array(numbers), np.array(places)
 
 
-def _candidates(words: Words, index: tuple[np.ndarray, ...], screen: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+def _candidates(words: Words, index: tuple[np.ndarray, ...], screen: np.ndarray, bands: list[int]) -> Iterator[tuple[int, int, int, int]]:
     """Yield (row, template, first and last start of the template in the row) where fingerprints agree."""
     prints, numbers, places = index
     found = runs(words.hashes, FINGERPRINT)
@@ -83,7 +107,7 @@ def _candidates(words: Words, index: tuple[np.ndarray, ...], screen: np.ndarray)
                     for k in range(i, j))
     first = last = None
     for start in starts:
-        if last and start[:2] == last[:2] and start[2] - last[2] <= BAND:
+        if last and start[:2] == last[:2] and start[2] - last[2] <= bands[start[1]]:
             last = start
             continue
         if first:
@@ -93,6 +117,16 @@ def _candidates(words: Words, index: tuple[np.ndarray, ...], screen: np.ndarray)
         yield *first, last[2]
 
 
+def _best_apart(spans: list[tuple]) -> list[tuple]:
+    """Of spans (row, matched words, first word, last word, ...) that overlap, the one that matches most words."""
+    kept: dict[int, list[tuple]] = {}
+    for span in sorted(spans, key=lambda x: (x[0], -x[1], x[2])):
+        own = kept.setdefault(span[0], [])
+        if all(span[3] < x[2] or x[3] < span[2] for x in own):
+            own.append(span)
+    return [x for own in kept.values() for x in sorted(own, key=lambda x: x[2])]
+
+
 def license_spans(documents: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
     """Find the licenses that documents quote, also with small changes.
 
@@ -100,10 +134,12 @@ def license_spans(documents: DataFrame, templates: Mapping[str, str] = TEMPLATES
     a full match of the template, 1 for an exact copy), ``first_word`` and
     ``last_word`` (counted in runs of letters and digits from 0) and the
     matched ``excerpt``. Fingerprints of the templates pick places in the whole
-    text, which are then aligned within a band. Documents without a license,
+    text, which are then aligned within a band. Where templates overlap, the one
+    that matches most words counts. Documents without a license,
     null and empty texts give no row. Templates are at least three words long.
     """
     names, items, index = list(templates), _words_of(list(templates.values())), fingerprint_index(templates)
+    bands = [min(BAND, len(x) - 1) for x in items]
     screen = np.zeros(_SCREEN, bool)
     screen[(index[0] & np.uint64(_SCREEN - 1)).astype(np.int64)] = True
 
@@ -111,17 +147,20 @@ def license_spans(documents: DataFrame, templates: Mapping[str, str] = TEMPLATES
         for batch in batches:
             found = []
             for words in batch_words(batch.column(1), _SEPARATORS):
-                for row, number, first, last in _candidates(words, index, screen):
-                    base, item = words.bounds[row], items[number]
-                    low = max(0, first - BAND)
-                    high = min(words.bounds[row + 1] - base, last + len(item) + BAND)
+                spans = []
+                for row, number, first, last in _candidates(words, index, screen, bands):
+                    base, item, band = words.bounds[row], items[number], bands[number]
+                    low = max(0, first - band)
+                    high = min(words.bounds[row + 1] - base, last + len(item) + band)
                     coverage, start, end = align(words.hashes[base + low:base + high], item,
-                                                 (first - BAND - low, last + BAND - low))
+                                                 (first - band - low, last + band - low))
                     if coverage >= COVERED:
-                        start, end = int(start + low), int(end + low)
-                        text = words.data[words.starts[base + start]:words.ends[base + end]].tobytes()
-                        found.append((words.first + row, names[number], coverage, start, end,
-                                      text.decode("utf-8", "replace")))
+                        spans.append((row, coverage * len(item), int(start + low), int(end + low), number, coverage))
+                for row, _, start, end, number, coverage in _best_apart(spans):
+                    base = words.bounds[row]
+                    text = words.data[words.starts[base + start]:words.ends[base + end]].tobytes()
+                    found.append((words.first + row, names[number], coverage, start, end,
+                                  text.decode("utf-8", "replace")))
             rows, *columns = zip(*found, strict=True) if found else [[]] * 6
             kinds = [pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.string()]
             yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64()))] + [

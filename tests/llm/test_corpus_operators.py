@@ -73,6 +73,15 @@ def test_licenses_are_found_with_their_place(spark):
     assert max(i for i, _ in found) < len(TEMPLATES)
 
 
+def test_related_and_repeated_licenses(spark):
+    texts = ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "All rights reserved.\n" * 3,
+             TEMPLATES["LGPL-3.0 header"]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.first_word, r.license) for r in license_spans(rows).collect())
+    assert found == [(0, 0, "CC-BY-NC-4.0 name"), *[(1, i, "All rights reserved") for i in (0, 3, 6)],
+                     (2, 0, "LGPL-3.0 header")]
+
+
 def test_languages_are_told_apart(spark):
     # Made-up languages: words of different letters.
     def text(letters: str, seed: int) -> str:
