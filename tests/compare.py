@@ -14,6 +14,11 @@ RAW_TABLES = ("sales_orders", "sales_order_lines", "customer_accounts", "contact
               "reference_codes", "calendar_days")
 
 
+def data_dir(scale: str) -> str:
+    """The folder of one size of the test tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(landing_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in RAW_TABLES:

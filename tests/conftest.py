@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
+from compare import data_dir
 from dimloom.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="dimloom-test-")

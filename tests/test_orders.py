@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from dimloom.plans import jobs
 from dimloom.plans.orders import demand_forecast
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import diff, duck
-from conftest import data_dir
+from compare import data_dir, diff, duck
 from dimloom.plans import jobs
 from dimloom.plans.reference_sql import REFERENCE_SQL
 
