@@ -26,6 +26,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,10 +72,16 @@ class Tokens:
         return self if texts.all() else Tokens(self.ids[np.repeat(texts, sizes)], np.cumsum(sizes * texts))
 
     def rows(self, kind: np.dtype) -> pa.Array:
-        """The ids of each text as bytes."""
-        data, size = self.ids.astype(kind), np.dtype(kind).itemsize
-        offsets = np.concatenate([[0], self.bounds * size]).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(self.bounds), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        """The ids of each text as compressed bytes."""
+        pack = zstandard.ZstdCompressor(level=1).compress
+        ids, lows = self.ids.astype(kind), [0, *self.bounds[:-1].tolist()]
+        return pa.array([pack(ids[low:high].tobytes()) for low, high in zip(lows, self.bounds.tolist())], pa.binary())
+
+    @classmethod
+    def read(cls, rows: list[bytes], kind: np.dtype) -> Tokens:
+        """The tokens that ``rows`` has packed."""
+        unpack = zstandard.ZstdDecompressor().decompress
+        return cls.of([np.frombuffer(unpack(x), kind) for x in rows])
 
     def owners(self) -> np.ndarray:
         """The text of each token."""
@@ -313,8 +320,7 @@ def token_links(documents: DataFrame, first: str, second: bytes, slice_bytes: in
 
     def measure(table: pa.Table, answers: pa.Table) -> pa.Table:
         encoders = _encoders(*vocabularies.value)
-        sides = [Tokens.of([np.frombuffer(x, kind) for x in table[name].to_pylist()])
-                 for name, kind in zip(("first", "second"), encoders.types)]
+        sides = [Tokens.read(table[name].to_pylist(), kind) for name, kind in zip(("first", "second"), encoders.types)]
         alignment = Alignment(sides, encoders)
         texts, pairs, links = alignment.links()
         keys, counts = (np.concatenate([np.empty(0, np.int64), *[_numbers(answers[x], i) for i in range(len(answers))]])
