@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom.schemas import struct
+from dimloom.operators.history import with_validity
 from dimloom.operators.keys import assign_keys
 from dimloom.operators.lookups import code_lookup, lookup, unique_codes
 from dimloom.sources.landing import Landing
@@ -147,16 +148,12 @@ def keyed(members: DataFrame, key: str, business_key: str, schema: T.StructType)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def build_customer(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM) -> DataFrame:
-    return keyed(customer_members(landing, valid_from), "CustomerKey", "CustomerID", CUSTOMER_SCHEMA)
-
-
-def build_stock_item(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM) -> DataFrame:
-    return keyed(stock_item_members(landing, valid_from), "StockItemKey", "StockItemID", STOCK_ITEM_SCHEMA)
-
-
-def build_supplier(landing: Landing, valid_from: dt.date = INITIAL_VALID_FROM) -> DataFrame:
-    return keyed(supplier_members(landing, valid_from), "SupplierKey", "SupplierID", SUPPLIER_SCHEMA)
+def member_versions(dimension: DataFrame, name: str) -> DataFrame:
+    """All versions of a dimension's members with their validity, in columns that all dimensions share."""
+    key, member = dimension.columns[:2]
+    return with_validity(dimension, member, key).select(
+        F.lit(name).alias("DimensionName"), F.col(key).alias("MemberKey"), F.col(member).alias("MemberID"),
+        "ValidFromDate", "ValidToDate", "ActiveMember")
 
 
 def build_date(calendar: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ dimensions; the supplier is reached through the line's stock item.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,23 @@ def order_pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return l.join(o, l["order_id"] == o["_oid"], "inner").drop("_oid")
 
 
+def added_pairs(old_lines: DataFrame | None, new_lines: DataFrame | None, old_orders: DataFrame | None,
+                new_orders: DataFrame | None) -> DataFrame:
+    """The pairs that newly landed rows add: new lines with all orders, and old lines with new orders.
+
+    ``None`` stands for no rows. The new side is small as a rule, so Spark can
+    broadcast it and leave the large side where it is.
+    """
+    orders = [x for x in (old_orders, new_orders) if x is not None]
+    parts = [order_pairs(lines, part) for lines, part in
+             ((new_lines, reduce(DataFrame.unionByName, orders) if orders else None), (old_lines, new_orders))
+             if lines is not None and part is not None]
+    if not parts:
+        known = next(x for x in (old_lines, new_lines, *orders) if x is not None)
+        raise ValueError(f"a fact needs lines and orders; only {known.columns} have landed")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def same_day_pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Pairs whose line folder and order folder are the same day (daily loads)."""
     l = lines.select("order_line_id", "order_id", "stock_item_id", "quantity", "unit_price",

@@ -56,7 +56,7 @@ def landing(spark: SparkSession, landing_dir: str) -> Landing:
 
 # Version of the stored layout; a new value makes jobs build fresh tables
 # instead of reusing ones an older layout wrote under the same shared folder.
-STORAGE_VERSION = "2"
+STORAGE_VERSION = "3"
 
 
 def work_root(spark: SparkSession, landing_dir: str) -> str:
@@ -75,20 +75,14 @@ def warehouse(spark: SparkSession, landing_dir: str, scenario: str) -> Warehouse
                      staged(spark, landing_dir))
 
 
-def _supplier_warehouse(spark: SparkSession, landing_dir: str, scenario: str) -> Warehouse:
-    """A warehouse whose supplier batches belong to the change feed as it has landed now."""
-    feed = landing(spark, landing_dir).version("supplier_changes")
-    return warehouse(spark, landing_dir, f"{scenario}-{feed}")
-
-
 def _replay(spark: SparkSession, landing_dir: str) -> Warehouse:
-    wh = _supplier_warehouse(spark, landing_dir, "replay")
+    wh = warehouse(spark, landing_dir, "replay")
     wh.append_supplier_extracts()
     return wh
 
 
 def _change(spark: SparkSession, landing_dir: str, extract: dt.date = CHANGE_EXTRACT) -> Warehouse:
-    wh = _supplier_warehouse(spark, landing_dir, f"change-{extract}")
+    wh = warehouse(spark, landing_dir, f"change-{extract}")
     wh.append_supplier_extracts(only=extract)
     return wh
 
@@ -115,7 +109,7 @@ def flatten_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
 def _dimension(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     wh = warehouse(spark, landing_dir, "initial")
     wh.ensure_dimension(name)
-    return wh.dimension(name, [1])
+    return wh.members(name)
 
 
 def build_dim_customer(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -144,8 +138,8 @@ def dimension_key_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     initial.ensure_dimension("customer")
     initial.ensure_dimension("stock_item")
     history = _replay(spark, landing_dir).supplier_history()
-    return (audits.dimension_keys("customer", initial.dimension("customer", [1]), "CustomerKey", "CustomerID")
-            .unionByName(audits.dimension_keys("stock_item", initial.dimension("stock_item", [1]),
+    return (audits.dimension_keys("customer", initial.members("customer"), "CustomerKey", "CustomerID")
+            .unionByName(audits.dimension_keys("stock_item", initial.members("stock_item"),
                                                "StockItemKey", "StockItemID"))
             .unionByName(audits.dimension_keys("supplier", history, "SupplierKey", "SupplierID",
                                                F.col("ActiveMember") == F.lit("Y"))))
@@ -185,8 +179,8 @@ def fact_manual_day_load(spark: SparkSession, landing_dir: str, day: dt.date = M
     wh.ensure_initial_dimensions()
     on_day = F.col("FilePathDate") == F.lit(day)
     pairs = facts.same_day_pairs(wh.staged.lines(on_day), wh.staged.orders(on_day))
-    rows = facts.manual_day_rows(pairs, wh.dimension("customer", [1]), wh.dimension("stock_item", [1]),
-                                 wh.landing.stock_items, wh.dimension("supplier", [1]))
+    rows = facts.manual_day_rows(pairs, wh.members("customer"), wh.members("stock_item"),
+                                 wh.landing.stock_items, wh.members("supplier"))
     target = lake.replace_day(rows.withColumn(facts.PATH_DATE, F.lit(day)), wh.fact_path("manual_day"),
                               facts.PATH_DATE, day)
     return spark.read.schema(rows.schema).parquet(target)
@@ -365,19 +359,19 @@ def sales_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
 def sales_by_territory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Fact totals and distinct orders per sales territory, largest quantity first."""
     wh = _initial(spark, landing_dir)
-    return reports.sales_by_territory(wh.fact(), wh.dimension("customer", [1]))
+    return reports.sales_by_territory(wh.fact(), wh.members("customer"))
 
 
 def sales_by_supplier(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Fact totals per supplier name, largest quantity first."""
     wh = _initial(spark, landing_dir)
-    return reports.sales_by_supplier(wh.fact(), wh.dimension("supplier", [1]))
+    return reports.sales_by_supplier(wh.fact(), wh.members("supplier"))
 
 
 def sales_by_year_customer_category(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Fact totals and distinct orders per year and customer category."""
     wh = _initial(spark, landing_dir)
-    return reports.sales_by_year_customer_category(wh.fact(), wh.dimension("customer", [1]))
+    return reports.sales_by_year_customer_category(wh.fact(), wh.members("customer"))
 
 
 def sales_by_historical_supplier_category(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -390,7 +384,7 @@ def sales_by_historical_supplier_category(spark: SparkSession, landing_dir: str)
 def top_stock_items_per_year(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ten items with the largest sold quantity in each year."""
     wh = _initial(spark, landing_dir)
-    return reports.top_stock_items_per_year(wh.fact(), wh.dimension("stock_item", [1]))
+    return reports.top_stock_items_per_year(wh.fact(), wh.members("stock_item"))
 
 
 def approx_distinct_orders_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -402,7 +396,7 @@ def approx_distinct_orders_by_month(spark: SparkSession, landing_dir: str) -> Da
 def approx_distinct_customers_by_territory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Estimated distinct buying customers per territory and year."""
     wh = _initial(spark, landing_dir)
-    return reports.approx_distinct_customers_by_territory(wh.fact(), wh.dimension("customer", [1]))
+    return reports.approx_distinct_customers_by_territory(wh.fact(), wh.members("customer"))
 
 
 def approx_unit_price_quantiles_by_supplier_category(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -524,7 +518,7 @@ def warehouse_build_with_daily_loads(spark: SparkSession, landing_dir: str,
 def warehouse_daily_run(spark: SparkSession, landing_dir: str, day: dt.date | str = CHANGE_EXTRACT) -> DataFrame:
     """Apply the supplier extracts up to ``day``, then load ``day`` point in time."""
     d = as_date(day)
-    wh = _supplier_warehouse(spark, landing_dir, "daily_run")
+    wh = warehouse(spark, landing_dir, "daily_run")
     wh.append_supplier_extracts(up_to=d)
     wh.load_day(d, "sales", point_in_time=True, history_batches=wh.batches_up_to(d))
     return _day_result(wh, "sales", d)

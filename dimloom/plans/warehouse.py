@@ -2,11 +2,12 @@
 
 Layout under one root folder::
 
-    dimensions/customer/01/          keyed batches, append-only
-    dimensions/stock_item/01/
+    dimensions/customer/01/, 02/ ... keyed batches, append-only
+    dimensions/stock_item/01/ ...
     dimensions/supplier/01/, 02/ ... one batch per applied supplier extract
     dimensions/date/                 typed calendar, no batch number
-    facts/<name>/SalesOrderPathDate=yyyy-MM-dd/
+    facts/<name>/SalesOrderPathDate=yyyy-MM-dd/                  facts loaded by day
+    facts/<name>/<keys>/load=<id>/SalesOrderPathDate=yyyy-MM-dd/ the full fact, one load for each landing
     facts/<name>_exceptions/         lines a load drops or leaves unkeyed
     state/<name>/                    progress records of resumable jobs
 
@@ -34,11 +35,15 @@ from dimloom.sources import fs, lake
 from dimloom.sources.landing import Landing, StagedExtracts
 
 DIMENSIONS = {
-    "customer": (dims.build_customer, dims.CUSTOMER_SCHEMA, "CustomerID"),
-    "stock_item": (dims.build_stock_item, dims.STOCK_ITEM_SCHEMA, "StockItemID"),
-    "supplier": (dims.build_supplier, dims.SUPPLIER_SCHEMA, "SupplierID"),
+    "customer": (dims.customer_members, dims.CUSTOMER_SCHEMA, "CustomerID"),
+    "stock_item": (dims.stock_item_members, dims.STOCK_ITEM_SCHEMA, "StockItemID"),
+    "supplier": (dims.supplier_members, dims.SUPPLIER_SCHEMA, "SupplierID"),
 }
-INITIAL_NOTE = "initial"
+#: The master table that lists a dimension's members.
+MASTER_TABLES = {"customer": "customer_accounts", "stock_item": "stock_items", "supplier": "purchasing_suppliers"}
+#: Notes of batches that come from a master table, not from an extract of the change feed.
+INITIAL_NOTE, MEMBERS_NOTE = "initial", "members"
+FACT_TABLES = ("sales_order_lines", "sales_orders")
 HISTORY_SCHEMA = struct(
     "SupplierKey bigint, SupplierID bigint, SupplierName string, SupplierCategoryName string, "
     "ValidFromDate date, ValidToDate date, ActiveMember string")
@@ -75,13 +80,68 @@ class Warehouse:
     # ----- dimensions --------------------------------------------------------
     def write_initial_dimension(self, name: str) -> str:
         """Write batch 01 of a keyed dimension; refuses if it exists."""
-        build, schema, business_key = DIMENSIONS[name]
-        return lake.write_batch(build(self.landing), self.dim_path(name), 1, schema,
-                                sort_by=business_key, note=INITIAL_NOTE)
+        members, schema, business_key = DIMENSIONS[name]
+        rows = dims.keyed(members(self.landing), schema.fields[0].name, business_key, schema)
+        return lake.write_batch(rows, self.dim_path(name), 1, schema, sort_by=business_key, note=INITIAL_NOTE)
+
+    def _landed_mark(self, name: str, table: str) -> str:
+        """A file that exists once a dimension holds all that ``table`` has now."""
+        return f"{self.state_path('dimensions')}/{name}-{self.landing.version(table)}"
 
     def ensure_dimension(self, name: str) -> None:
+        """Write batch 01, or add the members that have landed since as a further batch."""
+        mark = self._landed_mark(name, MASTER_TABLES[name])
+        if fs.exists(self.spark, mark):
+            return
         if 1 not in lake.batch_numbers(self.spark, self.dim_path(name)):
             self.write_initial_dimension(name)
+        else:
+            self.append_members(name)
+        fs.touch(self.spark, mark)
+
+    def append_members(self, name: str, changed: bool = False,
+                       valid_from: dt.date = dims.INITIAL_VALID_FROM) -> int | None:
+        """Compare the master table with the stored members and add what is new as the next batch.
+
+        With ``changed``, members whose latest version differs in any column
+        other than the key and the start date get a new version too; nulls are
+        equal and text compares exactly. Keys continue after the largest one.
+        New customers take theirs in the order in which their accounts were
+        opened, so that taking several days together or singly gives the same
+        keys; other members in the order of their ids. Returns the new batch's
+        number, or None if there was nothing to add.
+        """
+        members, schema, business_key = DIMENSIONS[name]
+        key, columns = schema.fields[0].name, [f.name for f in schema.fields[2:-1]]
+        stored = self.dimension(name)
+        latest = stored.groupBy(F.col(business_key).alias("_id")).agg(
+            F.max_by(F.struct(*columns), key).alias("_stored"), F.lit(True).alias("_known"))
+        rows = lake.conform(members(self.landing, valid_from).withColumn(key, F.lit(None)), schema)
+        differs = F.col("_known").isNull()
+        if changed:
+            differs |= ~F.struct(*columns).eqNullSafe(F.col("_stored"))
+        rows = rows.join(latest, F.col(business_key) == F.col("_id"), "left").where(differs)
+        opened = F.lit(None).cast("date")
+        if name == "customer" and not changed:
+            accounts = self.landing.customer_accounts.groupBy(F.col("customer_id").alias("_account")).agg(
+                F.min("account_opened_date").alias("_opened"))
+            rows, opened = rows.join(accounts, F.col(business_key) == F.col("_account"), "left"), F.col("_opened")
+        rows = assign_keys(rows.select(*schema.names[1:], opened.alias("_opened")), ["_opened", business_key, *columns], key,
+                           start_after=max_key(stored, key))
+        if rows.isEmpty():
+            return None
+        number = max(lake.batch_numbers(self.spark, self.dim_path(name))) + 1
+        lake.write_batch(rows, self.dim_path(name), number, schema, sort_by=business_key, note=MEMBERS_NOTE)
+        return number
+
+    def member_batches(self, name: str) -> list[int]:
+        """Batches that come from the master table; those of the supplier feed are left out."""
+        applied = self.applied_extracts().values() if name == "supplier" else ()
+        return [n for n in lake.batch_numbers(self.spark, self.dim_path(name)) if n not in applied]
+
+    def members(self, name: str) -> DataFrame:
+        """The members of a dimension as the master table gave them."""
+        return self.dimension(name, self.member_batches(name))
 
     def dimension(self, name: str, batches: list[int] | None = None) -> DataFrame:
         """Stored rows of a dimension: all batches, or only the chosen ones."""
@@ -89,10 +149,17 @@ class Warehouse:
         return lake.read_batches(self.spark, self.dim_path(name), schema, batches)
 
     def ensure_date_dimension(self) -> None:
-        path = self.dim_path("date")
+        """Write the date dimension, or add the calendar days that have landed since."""
+        path, mark = self.dim_path("date"), self._landed_mark("date", "calendar_days")
+        if fs.exists(self.spark, mark):
+            return
+        days = dims.build_date(self.landing.calendar_days)
         if not fs.exists(self.spark, path):
-            lake.write_table(dims.build_date(self.landing.calendar_days), path, sort_by="DateKey",
-                             range_by=["DateKey"])
+            lake.write_table(days, path, sort_by="DateKey", range_by=["DateKey"])
+        else:
+            stored = lake.read_table(self.spark, path, dims.DATE_SCHEMA).select("DateKey")
+            days.join(stored, "DateKey", "left_anti").coalesce(1).write.mode("append").parquet(path)
+        fs.touch(self.spark, mark)
 
     def date_dimension(self) -> DataFrame:
         self.ensure_date_dimension()
@@ -107,7 +174,7 @@ class Warehouse:
     def applied_extracts(self) -> dict[str, int]:
         """Extract date and part (text) → batch number, for every stored supplier batch."""
         notes = lake.batch_notes(self.spark, self.dim_path("supplier"))
-        return {note: n for n, note in notes.items() if note != INITIAL_NOTE}
+        return {note: n for n, note in notes.items() if note not in (INITIAL_NOTE, MEMBERS_NOTE)}
 
     def append_supplier_extracts(self, only: dt.date | None = None,
                                  up_to: dt.date | None = None, feed: DataFrame | None = None,
@@ -171,38 +238,70 @@ class Warehouse:
         return lake.read_table(self.spark, path, HISTORY_SCHEMA)
 
     def batches_up_to(self, day: dt.date) -> list[int]:
-        """Batch 01 plus the batches of extracts dated on or before ``day``."""
-        nums = [1] + [n for d, n in self.applied_extracts().items() if as_date(d[:10]) <= day]
+        """The batches of the master table plus those of extracts dated on or before ``day``."""
+        nums = self.member_batches("supplier") + [n for d, n in self.applied_extracts().items() if as_date(d[:10]) <= day]
         return sorted(nums)
 
     # ----- facts -------------------------------------------------------------
     def fact(self, name: str = "sales") -> DataFrame:
         """A stored fact with its folder date as ``SalesOrderPathDate``."""
         schema = T.StructType(facts.FACT_SCHEMA.fields + [T.StructField(facts.PATH_DATE, T.DateType())])
-        return lake.read_table(self.spark, self.fact_path(name), schema)
+        return lake.read_table(self.spark, self.fact_path(name), schema).drop(lake.LOAD)
 
     def _initial_inputs(self):
         self.ensure_initial_dimensions()
-        return (self.dimension("customer", [1]), self.dimension("stock_item", [1]),
-                self.landing.stock_items)
+        return self.members("customer"), self.members("stock_item"), self.landing.stock_items
 
     def ensure_fact(self, name: str = "sales", point_in_time: bool = False,
-                    history: DataFrame | None = None) -> None:
-        """Write the full fact unless it holds all that has landed: every pair, keys from the stored dimensions.
-
-        A fact in point of time takes supplier keys from ``history``, by default the stored one.
+                    history: DataFrame | None = None) -> str | None:
+        """Bring the full fact up to date: every pair of a line and an order that have landed.
+
+        Files that have landed since the last load are joined with all others,
+        and only the rows that they add are written, as a further load: folders
+        of days that gain nothing keep their files. A load appears whole, with
+        the list of the files it has taken in, so a rerun after a stop neither
+        repeats nor misses one. The fact is built anew if a dimension has grown
+        (older rows may gain a key) or a landed file was changed or removed.
+
+        A fact in point of time takes supplier keys from ``history``, by
+        default the stored one. Returns the new load's name, None without one.
         """
         cust, item, stock = self._initial_inputs()
-        path = self._follow_landing(name)
-        if fs.exists(self.spark, path):
-            return
-        pairs = facts.order_pairs(self.staged.lines(), self.staged.orders())
-        if point_in_time:
-            history = self.supplier_history() if history is None else history
-            rows = facts.sales_facts_as_of(pairs, cust, item, stock, history)
-        else:
-            rows = facts.sales_facts(pairs, cust, item, stock, self.dimension("supplier", [1]))
-        lake.write_table(rows, path, partition_by=facts.PATH_DATE, range_by=[facts.PATH_DATE, "OrderID"])
+        keys = "-".join(str(len(lake.batch_numbers(self.spark, self.dim_path(d)))) for d in DIMENSIONS)
+        root, mark = f"{self.root}/facts/{name}", f"_LANDED={self.landing.version(*FACT_TABLES)}"
+        complete = fs.glob_names(self.spark, f"{root}/{keys}.*/{mark}")
+        if complete:
+            self._versions[name] = f"/{complete[0][0]}"
+            return None
+        landed = {t: fs.file_keys(self.spark, self.landing.path(t)) for t in FACT_TABLES}
+        folder, taken = lake.current_loads(self.spark, root, f"{keys}.", set().union(*landed.values()))
+        self._versions[name] = f"/{folder}"
+        new, old = ({t: [path for key, path in files.items() if (key in taken) == known] for t, files in landed.items()}
+                    for known in (False, True))
+        load = None
+        if any(new.values()):
+            pairs = facts.added_pairs(*[self.landing.dated_files(t, files[t]) if files[t] else None
+                                        for t in FACT_TABLES for files in (old, new)])
+            if point_in_time:
+                history = self.supplier_history() if history is None else history
+                rows = facts.sales_facts_as_of(pairs, cust, item, stock, history)
+            else:
+                rows = facts.sales_facts(pairs, cust, item, stock, self.members("supplier"))
+            files = [key for t in FACT_TABLES for key in landed[t] if key not in taken]
+            load = lake.write_load(rows, self.fact_path(name), facts.PATH_DATE, files, self._landed_bytes())
+        fs.touch(self.spark, f"{self.fact_path(name)}/{mark}")
+        return load
+
+    def _landed_bytes(self) -> int:
+        return sum(fs.total_bytes(self.spark, self.landing.path(t)) for t in FACT_TABLES)
+
+    def fact_growth(self, load: str | None, name: str = "sales") -> DataFrame:
+        """Rows of the full fact by folder day, before and after one load, for the days that it changed."""
+        fact = lake.read_table(self.spark, self.fact_path(name), T.StructType([T.StructField(facts.PATH_DATE, T.DateType())]))
+        added = F.count_if(F.col(lake.LOAD) == F.lit(load))
+        return (fact.groupBy(facts.PATH_DATE).agg((F.count(F.lit(1)) - added).alias("RowsBefore"),
+                                                  F.count(F.lit(1)).alias("RowsAfter"))
+                .where("RowsAfter > RowsBefore"))
 
     def day_rows(self, day: dt.date, point_in_time: bool, history_batches: list[int] | None = None) -> DataFrame:
         """Fact rows of one day: pairs whose line and order folders are both ``day``."""
@@ -211,7 +310,7 @@ class Warehouse:
         pairs = facts.same_day_pairs(self.staged.lines(on_day), self.staged.orders(on_day))
         if point_in_time:
             return facts.sales_facts_as_of(pairs, cust, item, stock, self.supplier_history(history_batches))
-        return facts.sales_facts(pairs, cust, item, stock, self.dimension("supplier", [1]))
+        return facts.sales_facts(pairs, cust, item, stock, self.members("supplier"))
 
     def load_day(self, day: dt.date | str, name: str, point_in_time: bool = False,
                  history_batches: list[int] | None = None) -> str:
@@ -249,8 +348,8 @@ class Warehouse:
         if cutoff in todo:
             early = F.col("FilePathDate") <= F.lit(cutoff)
             pairs = pairs.unionByName(facts.order_pairs(self.staged.lines(early), self.staged.orders(early)))
-        rows = facts.sales_facts(pairs, cust, item, stock, self.dimension("supplier", [1]))
-        (rows.repartitionByRange(lake.write_parallelism(self.spark), facts.PATH_DATE, "OrderID")
+        rows = facts.sales_facts(pairs, cust, item, stock, self.members("supplier"))
+        (lake.by_day(rows, facts.PATH_DATE, self._landed_bytes())
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(facts.PATH_DATE)
          .parquet(self.fact_path(name)))
         marks = self.spark.createDataFrame([(d, landed[d]) for d in todo], "day date, n bigint")
@@ -285,7 +384,7 @@ class Warehouse:
             chosen = F.col("FilePathDate").isin(chunk) if len(chunk) != (chunk[-1] - chunk[0]).days + 1 else span
             pairs = facts.same_day_pairs(self.staged.lines(chosen), self.staged.orders(chosen))
             rows = facts.sales_facts_as_of(pairs, cust, item, stock, history)
-            (rows.repartitionByRange(lake.write_parallelism(self.spark), facts.PATH_DATE, "OrderID")
+            (lake.by_day(rows, facts.PATH_DATE, self._landed_bytes())
              .write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(facts.PATH_DATE)
              .parquet(self.fact_path(name)))

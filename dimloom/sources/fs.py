@@ -38,6 +38,12 @@ def file_keys(spark: SparkSession, path: str) -> dict[str, str]:
     return found
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def version(spark: SparkSession, *paths: str) -> str:
     """A short text that changes when a file below one of ``paths`` is added, removed or rewritten."""
     keys = sorted(key for path in paths for key in file_keys(spark, path))

@@ -14,6 +14,7 @@ exactly its own folder; other days are untouched.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,6 +153,53 @@ def write_table(df: DataFrame, path: str, sort_by: str | None = None,
     return path
 
 
+#: Bytes of source data for each writing task from which tasks follow the sizes of the days.
+TASK_BYTES = 64 << 20
+#: Partition column of a table that is made of several loads.
+LOAD = "load"
+
+
+def current_loads(spark: SparkSession, root: str, prefix: str, landed: set[str]) -> tuple[str, set[str]]:
+    """Find the folder below ``root`` whose loads are made of files that are all still ``landed``.
+
+    Returns its name and the keys of those files; a new name and no keys if
+    there is none.
+    """
+    folders = [name for name in fs.child_dirs(spark, root) if name.startswith(prefix)]
+    taken: dict[str, set[str]] = {}
+    if folders:
+        lists = spark.read.text([f"{root}/{name}/{LOAD}=*/_files" for name in folders])
+        for key, file in lists.select("value", "_metadata.file_path").collect():
+            taken.setdefault(file.split(f"/{LOAD}=")[0].rsplit("/", 1)[1], set()).add(key)
+    usable = [(len(keys), name) for name, keys in taken.items() if keys <= landed]
+    if not usable:
+        return f"{prefix}{uuid.uuid4().hex[:12]}", set()
+    name = max(usable)[1]
+    return name, taken[name]
+
+
+def by_day(df: DataFrame, day: str, source_bytes: int) -> DataFrame:
+    """Deal rows to tasks that write one folder for each ``day``, without computing them twice.
+
+    Rows of a large source are rebalanced: Spark measures the shuffled days,
+    splits busy ones and joins small ones. A small source would end up in one
+    task that opens every day's file alone, so its days are dealt by hash.
+    """
+    tasks = write_parallelism(df.sparkSession)
+    return df.hint("rebalance", day) if source_bytes > tasks * TASK_BYTES else df.repartition(tasks, day)
+
+
+def write_load(df: DataFrame, path: str, partition_by: str, files: list[str], source_bytes: int) -> str:
+    """Add rows to a table as one load, which appears whole and lists the ``files`` it was made of."""
+    spark = df.sparkSession
+    name = f"n{uuid.uuid4().hex}"
+    staging = fs.staging_path(path.rsplit("/", 1)[0], name)
+    by_day(df, partition_by, source_bytes).write.partitionBy(partition_by).parquet(staging)
+    spark.createDataFrame([(key,) for key in files], "value string").coalesce(1).write.text(f"{staging}/_files")
+    fs.rename(spark, staging, f"{path}/{LOAD}={name}")
+    return name
+
+
 def day_partition(table_path: str, column: str, day: dt.date) -> str:
     return f"{table_path}/{column}={day.isoformat()}"
 

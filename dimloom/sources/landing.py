@@ -108,12 +108,14 @@ def typed(df: DataFrame, table: str) -> DataFrame:
 class Landing:
     """The raw landing tables under one folder, each ``<root>/<table>.parquet``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, elsewhere: dict[str, str] | None = None):
+        """``elsewhere`` names the folders of tables that don't land under ``root``."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.elsewhere = elsewhere or {}
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
+        return self.elsewhere.get(table) or f"{self.root}/{table}.parquet"
 
     def version(self, *tables: str) -> str:
         """A text that changes when files of ``tables`` land or change."""
@@ -131,6 +133,11 @@ class Landing:
         df = self.table(table)
         return df.withColumn(FOLDER_DATE, folder_date("source_file", FOLDER_MARKERS[table]))
 
+    def dated_files(self, table: str, files: list[str]) -> DataFrame:
+        """The rows of some landed files with their folder date."""
+        rows = typed(self.spark.read.parquet(*files), table)
+        return rows.withColumn(FOLDER_DATE, folder_date("source_file", FOLDER_MARKERS[table]))
+
     def register_views(self, prefix: str = "") -> list[str]:
         """Register one replaceable temp view per raw table; returns the names."""
         names = []

@@ -84,3 +84,68 @@ def test_only_new_days_are_added_to_the_shared_fact(spark, landing):
     wh = jobs.warehouse(spark, landing, "initial")
     assert wh.load_landed_days(cutoff, "shared") == [NEW_DAY]
     assert wh.fact("shared").count() == before + lines
+
+
+def land_extract(spark, landing: str, day: dt.date, supplier: int) -> None:
+    """Land a made-up extract that changes one supplier."""
+    feed = spark.read.parquet(f"{landing}/supplier_changes.parquet")
+    row = feed.limit(1).withColumns({
+        "supplier_id": F.lit(supplier).cast("long"), "supplier_name": F.lit("Renamed"),
+        "valid_from": F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz"),
+        "source_file": F.lit(f"landing/changes/{day}/Purchasing_Suppliers/part-9.parquet")}).cache()
+    row.count()
+    row.write.mode("append").parquet(f"{landing}/supplier_changes.parquet")
+
+
+def add_row(spark, landing: str, table: str, **values) -> None:
+    """Land a copy of a table's first row with other values."""
+    rows = spark.read.parquet(f"{landing}/{table}.parquet")
+    row = rows.limit(1).withColumns({k: F.lit(v).cast(rows.schema[k].dataType) for k, v in values.items()}).cache()
+    row.count()
+    row.write.mode("append").parquet(f"{landing}/{table}.parquet")
+
+
+def test_one_daily_warehouse_takes_in_all_that_lands(spark, landing):
+    day = dt.date(2021, 6, 22)
+    first = jobs.warehouse_daily_run(spark, landing, day).count()
+    keys = {r.CustomerID: r.CustomerKey for r in jobs.build_dim_customer(spark, landing).collect()}
+    suppliers = {r.SupplierKey: r.SupplierID for r in jobs.supplier_history_replay(spark, landing).collect()}
+
+    lines = land_day(spark, landing)
+    land_extract(spark, landing, NEW_DAY, supplier=5)
+    add_row(spark, landing, "customer_accounts", customer_id=9_000_000)
+    add_row(spark, landing, "stock_items", stock_item_id=9_000_000)
+    add_row(spark, landing, "calendar_days", date_key="20300101", calendar_date="2030-01-01", calendar_year="2030")
+
+    assert jobs.warehouse_daily_run(spark, landing, NEW_DAY).count() == lines
+    daily = jobs.warehouse(spark, landing, "daily_run")
+    days = {r[0]: r[1] for r in daily.fact().groupBy("SalesOrderPathDate").count().collect()}
+    assert days == {day: first, NEW_DAY: lines}
+    assert {r.CustomerID: r.CustomerKey for r in jobs.build_dim_customer(spark, landing).collect()} == {
+        **keys, 9_000_000: len(keys) + 1}
+    assert jobs.build_dim_stock_item(spark, landing).where("StockItemID = 9000000").count() == 1
+    assert jobs.build_dim_date(spark, landing).where("Year = 2030").count() == 1
+    later = {r.SupplierKey: r.SupplierID for r in jobs.supplier_history_replay(spark, landing).collect()}
+    assert later == {**suppliers, len(suppliers) + 1: 5}
+
+
+def test_a_refresh_leaves_unchanged_days_alone(spark, landing):
+    def files(warehouse):
+        return {r[0]: r[1] for r in warehouse.fact().groupBy("SalesOrderPathDate").agg(
+            F.sort_array(F.collect_set("_metadata.file_path"))).collect()}
+
+    warehouse = jobs.warehouse(spark, landing, "initial")
+    assert warehouse.ensure_fact() is not None and warehouse.ensure_fact() is None
+    before = files(warehouse)
+    lines = land_day(spark, landing)
+    # A line of an old order lands late: it joins the order's old folder.
+    old = warehouse.fact().orderBy("OrderID", "OrderLineID").first()
+    add_row(spark, landing, "sales_order_lines", order_line_id=9_000_000, order_id=old.OrderID)
+    warehouse = jobs.warehouse(spark, landing, "initial")
+    load = warehouse.ensure_fact()
+    growth = {r.SalesOrderPathDate: r.RowsAfter - r.RowsBefore for r in warehouse.fact_growth(load).collect()}
+    assert growth.pop(NEW_DAY) == lines and old.SalesOrderPathDate in growth
+    after = files(warehouse)
+    assert {d: x for d, x in after.items() if d != NEW_DAY and d not in growth} == {
+        d: x for d, x in before.items() if d not in growth}
+    assert jobs.warehouse(spark, landing, "initial").ensure_fact() is None
