@@ -58,7 +58,7 @@ def exponent(sources: DataFrame, budget: float, evenness: float = EVENNESS, repe
 
 
 def mixture(documents: DataFrame, budget: float | None = None, evenness: float = EVENNESS,
-            repeats: float = REPEATS) -> DataFrame:
+            repeats: float = REPEATS, keep: list[str] | None = None) -> DataFrame:
     """Draw documents until the mixture holds ``budget`` words (by default as many as there are).
 
     Returns one row per drawn document: ``doc_id``, ``source``, ``tokens``,
@@ -66,12 +66,16 @@ def mixture(documents: DataFrame, budget: float | None = None, evenness: float =
     part of the mixture holds the sources by their weights. A source's blocks
     come in a new order in each epoch; in the last one the draw stops within a
     block where the source's budget ends. Documents without words are never
-    drawn; a null source counts as one source.
+    drawn; a null source counts as one source. Other columns of ``documents``
+    come along if ``keep`` names them. A budget of more than ``repeats`` times
+    all words repeats every source more often than that.
     """
+    own = [c for c in keep or [] if c not in ("doc_id", "source", "tokens", "epoch", "progress")]
     words = documents.select(
         "doc_id", "source", F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")).cast("long").alias("tokens"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_key"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).alias("_block"))
+        F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).alias("_block"),
+        *([F.struct(*[F.col(f"`{c}`") for c in own]).alias("_row")] if own else []))
     words = stored(words.where("tokens > 0"))
     blocks = stored(words.groupBy("_key", "_block").agg(F.sum("tokens").alias("tokens")))
     sources = stored(blocks.groupBy("_key").agg(F.sum("tokens").alias("tokens")))
@@ -95,7 +99,7 @@ def mixture(documents: DataFrame, budget: float | None = None, evenness: float =
            .withColumn("_sum", F.sum("tokens").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
            .where("_before + _sum < _goal").drop("_sum"))
     return rows.where("_end <= _goal").union(cut).select(
-        "doc_id", "source", "tokens", "epoch", (F.col("_before") / F.col("_goal")).alias("progress"))
+        "doc_id", "source", *[F.col(f"_row.`{c}`").alias(c) for c in own], "tokens", "epoch", (F.col("_before") / F.col("_goal")).alias("progress"))
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,5 +108,5 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The mixture of the documents that a pipeline has kept."""
-    return mixture(documents)
+    """The mixture of the documents that a pipeline has kept, with their texts and all other columns."""
+    return mixture(documents, keep=documents.columns)

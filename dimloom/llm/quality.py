@@ -151,4 +151,7 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def accepted_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that are more likely good than not."""
     model = train(documents, graded(spark.read.parquet(f"{folder}/labels.parquet")))
-    return grade_documents(documents, model).where("good >= 0.5").select(documents.columns)
+    # The documents may have columns that are named like the grades.
+    own = {c: f"_own_{c}" for c in ("good", "expected_grade") if c in documents.columns}
+    graded_rows = grade_documents(documents.withColumnsRenamed(own), model).where("good >= 0.5")
+    return graded_rows.select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in documents.columns])
