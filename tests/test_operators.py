@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from dimloom.functions.dates import day_folder
 from dimloom.operators.history import as_of_lookup, with_validity
 from dimloom.operators.keys import assign_keys
 from dimloom.operators.latest import latest_per_key
@@ -116,3 +117,8 @@ def test_keys_with_one_hot_leading_value(spark):
     rows = sorted((r.k, r.g, r.v) for r in out.collect())
     assert [k for k, _, _ in rows] == list(range(1, 9001))
     assert [(g, v) for _, g, v in rows] == sorted((g, v) for _, g, v in rows)
+
+
+def test_day_folders(spark):
+    days = spark.createDataFrame([(D(2021, 4, 8),), (None,)], "day date")
+    assert [r[0] for r in days.select(day_folder("day")).collect()] == ["2021/04/08", None]
