@@ -16,10 +16,10 @@ from dimloom.llm.words import NOT_LETTERS, Words, batch_words, runs
 
 #: Words of a seed.
 SEED = 3
-#: Words that are aligned before and after a seed.
-MARGIN = 128
 #: Share of a full match from which a document counts as contaminated.
 LEAKED = 0.5
+#: Words that must match at least, or the whole item if it is shorter: a few common words in a row are no leak.
+LEAST_WORDS = 7
 
 
 def _row_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -53,10 +53,12 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _score(text: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
-    """Alignment of an item, without the work where too few of its words occur to reach ``LEAKED``."""
-    if np.isin(item, text).sum() < LEAKED * len(item):
+    """Alignment of an item; 0 where it is too weak, without the work where too few of its words occur."""
+    least = max(LEAKED, min(1.0, LEAST_WORDS / max(1, len(item))))
+    if np.isin(item, text).sum() < least * len(item):
         return 0.0, 0, -1
-    return align(text, item)
+    found = align(text, item)
+    return found if found[0] >= least else (0.0, 0, -1)
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +76,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and benchmark items that they contain at least half of.
 
     Returns ``doc_id``, ``item_id``, ``score`` (share of a full match, 1 for an
-    exact copy) and the aligned words ``first_word`` to ``last_word`` of the
+    exact copy; short items must match nearly whole) and the aligned words ``first_word`` to ``last_word`` of the
     document, counted in runs of letters from 0. Every run of three words of an
     item is a seed, so an edited copy is found by any run that its edits leave;
     documents are aligned around the seeds they have. Texts without letters
@@ -85,6 +87,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL")
     seeds = stored(items.mapInArrow(_item_seeds, "item_id long, seed long").distinct())
     known = context.broadcast(membership_filter(seeds, "seed"))
+    whole = items.mapInArrow(_item_words, "item_id long, item_words binary")
+    # Half of a full match can't span more than twice an item's words, so nothing further from a seed matters.
+    margin = (whole.agg(F.max(F.octet_length("item_words"))).first()[0] or 0) // 8 * 2
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,10 +100,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 order = np.argsort(starts[hit], kind="stable")
                 seeds, starts = seeds[hit][order], starts[hit][order]
                 rows = np.searchsorted(words.bounds, starts, "right") - 1
-                cuts = np.flatnonzero((np.diff(starts) > 2 * MARGIN) | (np.diff(rows) > 0)) + 1
+                cuts = np.flatnonzero((np.diff(starts) > 2 * margin) | (np.diff(rows) > 0)) + 1
                 groups = np.split(np.arange(len(starts)), cuts) if len(starts) else []
-                low = [max(words.bounds[rows[x[0]]], starts[x[0]] - MARGIN) for x in groups]
-                high = [min(words.bounds[rows[x[0]] + 1], starts[x[-1]] + MARGIN) for x in groups]
+                low = [max(words.bounds[rows[x[0]]], starts[x[0]] - margin) for x in groups]
+                high = [min(words.bounds[rows[x[0]] + 1], starts[x[-1]] + margin) for x in groups]
                 yield pa.record_batch([
                     pa.array([ids[words.first + rows[x[0]]] for x in groups], pa.int64()),
                     pa.array([i - words.bounds[rows[x[0]]] for i, x in zip(low, groups, strict=True)], pa.int64()),
@@ -109,7 +114,6 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = stored(texts.mapInArrow(passages, "doc_id long, start long, words binary, seeds array<long>"))
     pairs = (found.select("doc_id", "start", F.explode("seeds").alias("seed")).join(seeds, "seed")
              .select("doc_id", "start", "item_id").distinct())
-    whole = items.mapInArrow(_item_words, "item_id long, item_words binary")
     scored = (pairs.join(found.select("doc_id", "start", "words"), ["doc_id", "start"]).join(whole, "item_id")
               .select("doc_id", "item_id", "start", "words", "item_words")
               .mapInArrow(_aligned, "doc_id long, item_id long, score double, first_word long, last_word long"))

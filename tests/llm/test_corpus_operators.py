@@ -37,6 +37,18 @@ def test_edited_benchmark_items_are_found(spark, corpus, nothing):
     assert contaminated(nothing, benchmark).count() == 0
 
 
+def test_short_and_long_benchmark_items(spark):
+    # Made-up items: few common words are no leak, and a long item is found as one.
+    long = sentence(900, 31)
+    items = spark.createDataFrame([(1, "What is the capital of France"), (2, " ".join(long))], "item_id long, text string")
+    texts = ["Madrid is the capital of Spain and a large city", "Well: what is the capital of France?",
+             " ".join([*sentence(50, 32), *long[:300], *sentence(9, 33), *long[300:]])]
+    found = {(r.doc_id, r.item_id): r for r in contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                                            items).collect()}
+    assert set(found) == {(1, 1), (2, 2)}
+    assert found[2, 2].score > 0.99 and (found[2, 2].first_word, found[2, 2].last_word) == (50, 958)
+
+
 def test_copies_with_regular_edits_are_found(spark):
     items = {i: sentence(40, 600 + i) for i in range(8)}
     rows = []
