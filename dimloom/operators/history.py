@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.operators.keys import assign_keys
@@ -47,12 +47,27 @@ def as_of_lookup(facts: DataFrame, history: DataFrame, fact_member: str, at: str
 
     Match on member equality plus ``valid_from <= at <= valid_to`` (whole
     days, both ends inclusive). Overlapping versions repeat the row; no
-    match, or a NULL ``at``, leaves one row with NULLs. The equality keeps the
-    join a hash join with the range as a residual condition.
+    match, or a NULL ``at``, leaves one row with NULLs.
+
+    Validity is cut into spans of days, and the join key holds the member and
+    the span, so a row meets the few versions of its span instead of all
+    versions of its member, and a busy member spreads over tasks. A member's
+    span is as long as its versions are valid on average: the cut history has
+    at most three rows for each version, however long the versions last.
     """
-    side = history.select(F.col(member).alias("_m"), F.col(valid_from).alias("_vf"),
-                          F.col(valid_to).alias("_vt"),
-                          *[F.col(src).alias(dst) for src, dst in columns.items()])
-    at_day = F.col(at).cast("date")
-    cond = ((facts[fact_member] == side["_m"]) & (side["_vf"] <= at_day) & (at_day <= side["_vt"]))
-    return facts.join(side, cond, "left").drop("_m", "_vf", "_vt")
+    side = history.select(F.col(member).alias("_m"), F.unix_date(valid_from).alias("_vf"),
+                          F.unix_date(valid_to).alias("_vt"),
+                          *[F.col(src).alias(dst) for src, dst in columns.items()]).where("_vf <= _vt")
+    spans = side.groupBy("_m").agg(F.ceil(F.avg(F.col("_vt") - F.col("_vf") + 1)).cast("int").alias("_days"))
+    cut = side.join(spans, "_m").withColumn("_span", F.explode(F.sequence(_span("_vf"), _span("_vt")))).drop("_days")
+    spans = spans.withColumnRenamed("_m", "_fm")
+    rows = (facts.join(spans, facts[fact_member] == spans["_fm"], "left")
+            .withColumn("_at", F.unix_date(F.col(at).cast("date"))).withColumn("_at_span", _span("_at")))
+    cond = ((F.col("_fm") == F.col("_m")) & (F.col("_at_span") == F.col("_span"))
+            & (F.col("_vf") <= F.col("_at")) & (F.col("_at") <= F.col("_vt")))
+    return rows.join(cut, cond, "left").select(*facts.columns, *columns.values())
+
+
+def _span(day: str) -> Column:
+    """The number of the span of ``_days`` days in which ``day`` lies."""
+    return F.floor(F.col(day) / F.col("_days"))

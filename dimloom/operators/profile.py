@@ -1,10 +1,10 @@
-"""Column profiles: one aggregate pass over a file set."""
+"""Column profiles, mergeable column statistics and content digests: one aggregate pass each."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,36 @@ def profile_columns(df: DataFrame, columns: list[str]) -> DataFrame:
                        F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
             for i, c in enumerate(columns)]
     return reduce(DataFrame.unionByName, rows)
+
+
+#: Registers of a distinct-value sketch, as a power of two; the standard error is 0.8 %.
+SKETCH_BITS = 14
+
+
+def column_sketches(df: DataFrame, by: list[str]) -> DataFrame:
+    """Rows, NULLs and a sketch of the distinct values of every column, for each group of ``by``.
+
+    The result has one row for each group and column. Values are hashed before
+    they enter a sketch, so that empty text counts as a value.
+    """
+    stats = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_count"),
+                      F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), F.lit(SKETCH_BITS)).alias("sketch"))
+             for c in df.columns if c not in by]
+    return (df.groupBy(*by).agg(F.count(F.lit(1)).alias("row_count"), F.array(*stats).alias("_stats"))
+            .select(*by, "row_count", F.inline("_stats")))
+
+
+def merged_sketches(sketches: DataFrame, by: list[str]) -> DataFrame:
+    """Merge stored column statistics: exact counts, and distinct values within the sketch's error."""
+    return (sketches.groupBy(*by, "column_name")
+            .agg(F.sum("row_count").alias("row_count"), F.sum("null_count").alias("null_count"),
+                 F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_values")))
+
+
+def content_digest(columns: list[str]) -> Column:
+    """A sum over row hashes: equal for equal rows in any order, repeats included.
+
+    A hash skips nulls, so each row's null flags are hashed with its values.
+    """
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    return F.coalesce(F.sum(row.cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)"))

@@ -23,6 +23,9 @@ FACT_SCHEMA = struct(
     "OrderLineID bigint, SalesOrderQuantity int, SalesOrderUnitPrice decimal(18,2)")
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 PATH_DATE = "SalesOrderPathDate"
+#: Columns of the landed rows from which the fact is made.
+LINE_COLUMNS = ["order_line_id", "order_id", "stock_item_id", "quantity", "unit_price"]
+ORDER_COLUMNS = ["order_id", "customer_id", "order_date"]
 
 
 def order_pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -32,8 +35,7 @@ def order_pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
     ``LineFolderDate`` and ``OrderFolderDate``. Only the columns the fact needs
     are read, so the scans prune every other column.
     """
-    l = lines.select("order_line_id", "order_id", "stock_item_id", "quantity", "unit_price",
-                     F.col("FilePathDate").alias("LineFolderDate"))
+    l = lines.select(*LINE_COLUMNS, F.col("FilePathDate").alias("LineFolderDate"))
     o = orders.select(F.col("order_id").alias("_oid"), "customer_id", "order_date",
                       F.col("FilePathDate").alias("OrderFolderDate"))
     return l.join(o, l["order_id"] == o["_oid"], "inner").drop("_oid")

@@ -25,7 +25,7 @@ from dimloom.functions.paths import LINES_FOLDER_MARKER, ORDERS_FOLDER_MARKER
 from dimloom.operators.history import as_of_lookup
 from dimloom.operators.lookups import lookup
 from dimloom.operators.profile import profile_columns
-from dimloom.plans import audits, current, dimensions, facts, orders, reports, suppliers
+from dimloom.plans import audits, current, dimensions, facts, orders, reports, statistics, suppliers
 from dimloom.plans.warehouse import Warehouse
 from dimloom.session import shared_dir
 from dimloom.sources import delimited, export, lake
@@ -56,7 +56,7 @@ def landing(spark: SparkSession, landing_dir: str) -> Landing:
 
 # Version of the stored layout; a new value makes jobs build fresh tables
 # instead of reusing ones an older layout wrote under the same shared folder.
-STORAGE_VERSION = "3"
+STORAGE_VERSION = "4"
 
 
 def work_root(spark: SparkSession, landing_dir: str) -> str:
@@ -356,6 +356,21 @@ def sales_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.sales_by_month(wh.fact(), wh.date_dimension())
 
 
+def month_end_sales_reports(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The monthly sales report as it stood at every past month end, to show how late files changed it."""
+    src = landing(spark, landing_dir)
+    lines, sales_orders = src.with_folder_date("sales_order_lines"), src.with_folder_date("sales_orders")
+    last = lines.select("FilePathDate").union(sales_orders.select("FilePathDate")).agg(F.max("FilePathDate")).first()[0]
+    dates = warehouse(spark, landing_dir, "initial").date_dimension()
+    return reports.month_end_reports(facts.order_pairs(lines, sales_orders), dates, last)
+
+
+def sales_by_paying_customer(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Fact totals per account that finally pays for its own and other accounts."""
+    wh = _initial(spark, landing_dir)
+    return reports.sales_by_payer(wh.fact(), wh.members("customer"), wh.landing.customer_accounts)
+
+
 def sales_by_territory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Fact totals and distinct orders per sales territory, largest quantity first."""
     wh = _initial(spark, landing_dir)
@@ -451,6 +466,11 @@ def order_date_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     return profile_columns(landing(spark, landing_dir).sales_orders, ["order_date"])
 
 
+def landing_column_statistics(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rows, nulls and estimated distinct values of every column of the daily extracts, stored by day."""
+    return statistics.column_statistics(staged(spark, landing_dir), f"{work_root(spark, landing_dir)}/statistics")
+
+
 def repeated_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Order lines landed more than once, with versions and folders."""
     return audits.repeated_order_lines(landing(spark, landing_dir).sales_order_lines)

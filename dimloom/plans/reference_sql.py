@@ -486,7 +486,42 @@ FROM pairs JOIN sold a ON a.stock_item_id = x JOIN sold b ON b.stock_item_id = y
 # Query name → reference SQL. Queries whose result is an estimate (approximate
 # counts and quantiles) or that name a catalog schema have no entry here; their
 # tests check the stated error bounds instead.
+MONTH_END_SALES_REPORTS = f"""WITH {FACT_INPUTS},
+d AS ({DIM_DATE}),
+days AS (SELECT {ORDER_FOLDER} AS day FROM sales_orders UNION ALL SELECT {LINE_FOLDER} FROM sales_order_lines),
+r AS (SELECT last_day(CAST(m AS DATE)) AS ReportDate FROM (
+  SELECT unnest(generate_series(date_trunc('month', min(day)), date_trunc('month', max(day)), INTERVAL 1 MONTH)) AS m
+  FROM days))
+SELECT r.ReportDate, d.Year AS SalesYear, d.Month AS SalesMonth,
+  CAST(sum(f.SalesOrderQuantity) AS BIGINT) AS SalesOrderQuantity,
+  CAST(sum(f.SalesOrderUnitPrice) AS {MONEY}) AS SalesOrderUnitPrice,
+  CAST(count(DISTINCT f.OrderID) AS BIGINT) AS SalesOrderTotal
+FROM fact f JOIN d ON d.DateKey = f.OrderDateKey
+JOIN r ON f.LineFolderDate <= r.ReportDate AND f.SalesOrderPathDate <= r.ReportDate
+GROUP BY r.ReportDate, d.Year, d.Month"""
+
+SALES_BY_PAYING_CUSTOMER = f"""WITH RECURSIVE {FACT_INPUTS},
+step AS (
+  SELECT a.customer_id AS id, coalesce(b.customer_id, a.customer_id) AS next
+  FROM customer_accounts a LEFT JOIN customer_accounts b ON b.customer_id = a.bill_to_customer_id),
+way AS (
+  SELECT id AS start, id AS node FROM step
+  UNION
+  SELECT way.start, step.next FROM way JOIN step ON step.id = way.node),
+-- A node lies in a cycle if the way from its successor leads back to it.
+cycle AS (SELECT DISTINCT step.id FROM step JOIN way ON way.start = step.next AND way.node = step.id),
+payer AS (SELECT way.start AS id, min(way.node) AS payer FROM way JOIN cycle ON cycle.id = way.node GROUP BY way.start),
+sales AS (
+  SELECT p.payer, CAST(sum(f.SalesOrderQuantity) AS BIGINT) AS q, CAST(sum(f.SalesOrderUnitPrice) AS {MONEY}) AS u,
+    count(DISTINCT f.OrderID) AS n
+  FROM fact f JOIN dc ON dc.CustomerKey = f.CustomerKey JOIN payer p ON p.id = dc.CustomerID GROUP BY p.payer)
+SELECT a.customer_id, a.customer_name, p.n, s.q, s.u, CAST(coalesce(s.n, 0) AS BIGINT)
+FROM (SELECT payer, count(*) AS n FROM payer GROUP BY payer) p
+JOIN customer_accounts a ON a.customer_id = p.payer LEFT JOIN sales s ON s.payer = p.payer"""
+
 REFERENCE_SQL = {
+    "month_end_sales_reports": MONTH_END_SALES_REPORTS,
+    "sales_by_paying_customer": SALES_BY_PAYING_CUSTOMER,
     "flatten_stock_items": FLATTEN_STOCK_ITEMS,
     "flatten_customers": FLATTEN_CUSTOMERS,
     "build_dim_customer": DIM_CUSTOMER,

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.functions.dates import year_of_key
+from dimloom.functions.dates import date_key, year_of_key
+from dimloom.operators.chains import chain_ends
 from dimloom.operators.lookups import code_table
 
 QTY_SUM = "bigint"
@@ -119,6 +120,47 @@ def sales_by_month(fact: DataFrame, date_dim: DataFrame) -> DataFrame:
     return _totals_with_orders(joined, ["SalesYear", "SalesMonth"]).orderBy("SalesYear", "SalesMonth")
 
 
+def month_end_reports(pairs: DataFrame, date_dim: DataFrame, last_landing: dt.date) -> DataFrame:
+    """The sales by month as they stood at every month end up to that of ``last_landing``.
+
+    A pair of a line and an order counts from the first month end at which both
+    had landed. Only what each month end adds is summed from the pairs; the
+    reports are running totals over these few rows. An order is new to a month
+    once, when its first pair arrives.
+    """
+    month = ["SalesYear", "SalesMonth"]
+    dates = date_dim.select("DateKey", F.col("Year").alias("SalesYear"), F.col("Month").alias("SalesMonth"))
+    landed = F.when(F.col("LineFolderDate") > F.col("OrderFolderDate"), F.col("LineFolderDate")).otherwise(F.col("OrderFolderDate"))
+    rows = (pairs.where("LineFolderDate IS NOT NULL AND OrderFolderDate IS NOT NULL")
+            .select(date_key("order_date").alias("_day"), "order_id", "quantity", "unit_price",
+                    F.trunc(landed, "month").alias("_since")))
+    per_order = (rows.join(dates, F.col("_day") == F.col("DateKey")).groupBy(*month, "order_id", "_since")
+                 .agg(F.sum("quantity").alias("_q"), F.sum("unit_price").alias("_p")))
+    first = F.min("_since").over(Window.partitionBy(*month, "order_id"))
+    added = (per_order.withColumn("_new", F.col("_since") == first).groupBy(*month, "_since")
+             .agg(F.sum("_q").alias("_q"), F.sum("_p").alias("_p"), F.count_if("_new").alias("_n")))
+    reports = F.explode(F.sequence("_since", F.trunc(F.lit(last_landing), "month"), F.expr("INTERVAL 1 MONTH")))
+    return (added.withColumn("_month", reports).groupBy(F.last_day("_month").alias("ReportDate"), *month)
+            .agg(F.sum("_q").cast(QTY_SUM).alias("SalesOrderQuantity"),
+                 F.sum("_p").cast(PRICE_SUM).alias("SalesOrderUnitPrice"),
+                 F.sum("_n").cast("bigint").alias("SalesOrderTotal"))
+            .orderBy("ReportDate", *month))
+
+
+def sales_by_payer(fact: DataFrame, dim_customer: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Sales per account that finally pays, through billing chains of any length, also without sales."""
+    payers = chain_ends(accounts, "customer_id", "bill_to_customer_id", "PayingCustomerID")
+    keys = (dim_customer.select("CustomerKey", "CustomerID")
+            .join(payers, F.col("CustomerID") == F.col("customer_id")).select("CustomerKey", "PayingCustomerID"))
+    sales = _totals_with_orders(fact.select("CustomerKey", "OrderID", "SalesOrderQuantity", "SalesOrderUnitPrice")
+                                .join(keys, "CustomerKey"), ["PayingCustomerID"])
+    names = accounts.select(F.col("customer_id").alias("PayingCustomerID"), F.col("customer_name").alias("CustomerName"))
+    return (payers.groupBy("PayingCustomerID").agg(F.count(F.lit(1)).alias("AccountCount"))
+            .join(names, "PayingCustomerID").join(sales, "PayingCustomerID", "left")
+            .select("PayingCustomerID", "CustomerName", "AccountCount", "SalesOrderQuantity", "SalesOrderUnitPrice",
+                    F.coalesce("SalesOrderTotal", F.lit(0)).cast("bigint").alias("SalesOrderTotal")))
+
+
 def sales_by_territory(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     cust = dim_customer.select("CustomerKey", "DeliverySalesTerritory")
     f = fact.select("CustomerKey", "OrderID", "SalesOrderQuantity", "SalesOrderUnitPrice")

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from dimloom.functions.dates import as_date
 from dimloom.operators.history import with_validity
 from dimloom.operators.keys import assign_keys, max_key
+from dimloom.operators.profile import content_digest
 from dimloom.plans import dimensions as dims
 from dimloom.plans import facts
 from dimloom.plans.suppliers import VERSION_ORDER, feed_versions
@@ -324,23 +325,27 @@ class Warehouse:
 
         The initial load pairs all lines and orders that landed up to
         ``cutoff``; a daily load pairs those that landed on its day. Both write
-        folders named by the order's landing day below one root. How many rows
-        each load has seen is recorded once its folders are in place, so a
-        later run loads only what has landed since, and replaces the folders
-        of those days. Returns the loaded days, ``cutoff`` for the initial load.
+        folders named by the order's landing day below one root. A digest of the
+        rows that each load has seen is recorded once its folders are in place,
+        so a later run loads only days that have landed or changed since, and
+        replaces their folders. Returns the loaded days, ``cutoff`` for the initial load.
         """
         cust, item, stock = self._initial_inputs()
         load = F.greatest(F.col("FilePathDate"), F.lit(cutoff)).alias("day")
         inputs = [x.where("FilePathDate IS NOT NULL") for x in (self.staged.lines(), self.staged.orders())]
         # One row per calendar day, whatever the number of orders.
-        landed = {r["day"]: r["n"] for r in inputs[0].select(load).union(inputs[1].select(load))
-                  .groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+        contents = [x.groupBy(load).agg(F.concat_ws("-", F.count(F.lit(1)), content_digest(columns)).alias("part"))
+                    for x, columns in zip(inputs, (facts.LINE_COLUMNS, facts.ORDER_COLUMNS))]
+        landed = {r["day"]: f"{r['lines']}/{r['orders']}" for r in
+                  contents[0].withColumnRenamed("part", "lines")
+                  .join(contents[1].withColumnRenamed("part", "orders"), "day", "full").collect()}
         state = self.state_path(f"{name}_loads")
         seen = {}
         if fs.has_data_files(self.spark, state):
-            seen = {r["day"]: r["n"] for r in
-                    self.spark.read.parquet(state).groupBy("day").agg(F.max("n").alias("n")).collect()}
-        todo = sorted(d for d, n in landed.items() if seen.get(d) != n)
+            seen = {r["day"]: r["contents"] for r in
+                    self.spark.read.parquet(state).groupBy("day").agg(F.max_by("contents", "loaded_at").alias("contents"))
+                    .collect()}
+        todo = sorted(d for d, contents in landed.items() if seen.get(d) != contents)
         if not todo:
             return []
         later = F.col("FilePathDate").isin([d for d in todo if d > cutoff])
@@ -352,7 +357,8 @@ class Warehouse:
         (lake.by_day(rows, facts.PATH_DATE, self._landed_bytes())
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(facts.PATH_DATE)
          .parquet(self.fact_path(name)))
-        marks = self.spark.createDataFrame([(d, landed[d]) for d in todo], "day date, n bigint")
+        marks = self.spark.createDataFrame([(d, landed[d], dt.datetime.now(dt.UTC)) for d in todo],
+                                           "day date, contents string, loaded_at timestamp")
         marks.coalesce(1).write.mode("append").parquet(state)
         return todo
 

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 _SIMPLE = {
     "bigint": T.LongType(), "int": T.IntegerType(), "smallint": T.ShortType(),
-    "string": T.StringType(), "date": T.DateType(), "boolean": T.BooleanType(),
+    "string": T.StringType(),
+    "binary": T.BinaryType(), "date": T.DateType(), "boolean": T.BooleanType(),
     "double": T.DoubleType(), "timestamp": T.TimestampType(), "timestamp_ntz": T.TimestampNTZType(),
 }
 

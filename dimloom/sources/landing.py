@@ -220,11 +220,15 @@ class StagedExtracts:
 
     def read_staged(self, table: str) -> DataFrame:
         """The whole staged copy, partitioned by ``FilePathDate``."""
-        batches = self.ensure(table)
-        schema = T.StructType(schema_of(table).fields + [T.StructField(FOLDER_DATE, T.DateType())])
-        if not batches:
+        return self.read_batches(table, self.ensure(table)).drop("batch")
+
+    def read_batches(self, table: str, folders: list[str]) -> DataFrame:
+        """The rows of some staged batches with ``FilePathDate`` and the name of their ``batch``."""
+        schema = T.StructType(schema_of(table).fields + [T.StructField("batch", T.StringType()),
+                                                         T.StructField(FOLDER_DATE, T.DateType())])
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*batches).drop("batch")
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
 
     def orders(self, days: Column | None = None) -> DataFrame:
         return self.read("sales_orders", days)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimloom.plans import jobs
-from dimloom.sources.landing import LANDING_TABLES
+from dimloom.plans.warehouse import Warehouse
+from dimloom.sources.landing import LANDING_TABLES, Landing, StagedExtracts
 
 NEW_DAY = dt.date(2022, 1, 3)
 #: Jobs over stored tables, whose results must grow by the rows of the new day.
@@ -86,6 +87,51 @@ def test_only_new_days_are_added_to_the_shared_fact(spark, landing):
     assert wh.fact("shared").count() == before + lines
 
 
+def test_a_corrected_day_is_loaded_again(spark, landing, tmp_path):
+    # The made-up correction changes one quantity and keeps the number of rows.
+    land_day(spark, landing)
+    cutoff = dt.date(2021, 12, 1)
+    jobs.warehouse(spark, landing, "initial").load_landed_days(cutoff, "corrected")
+    lines = spark.read.parquet(f"{landing}/sales_order_lines.parquet")
+    new = F.col("source_file").contains(str(NEW_DAY))
+    line = lines.where(new).agg(F.min("order_line_id")).first()[0]
+    quantity = F.when(new & (F.col("order_line_id") == line), F.lit(77_777)).otherwise(F.col("quantity"))
+    lines.withColumn("quantity", quantity.cast("int")).write.parquet(f"{tmp_path}/corrected")
+    corrected = Landing(spark, landing, {"sales_order_lines": f"{tmp_path}/corrected"})
+    wh = Warehouse(spark, jobs.warehouse(spark, landing, "initial").root, corrected,
+                   StagedExtracts(spark, corrected, f"{tmp_path}/staging"))
+    assert wh.load_landed_days(cutoff, "corrected") == [NEW_DAY]
+    assert wh.fact("corrected").where("SalesOrderQuantity = 77777").count() == 1
+
+
+def test_column_statistics_grow_by_new_days_only(spark, landing):
+    def exact():
+        found = {}
+        for table in ("sales_orders", "sales_order_lines"):
+            rows = spark.read.parquet(f"{landing}/{table}.parquet")
+            counts = rows.agg(F.count(F.lit(1)).alias("n"), *[F.count(c).alias(f"{c}_n") for c in rows.columns],
+                              *[F.count_distinct(c).alias(c) for c in rows.columns]).first()
+            found.update({(table, c): (counts.n, counts.n - counts[f"{c}_n"], counts[c]) for c in rows.columns})
+        return found
+
+    def check():
+        got = {(r.TableName, r.ColumnName): r for r in jobs.landing_column_statistics(spark, landing).collect()}
+        want = exact()
+        assert got.keys() == want.keys()
+        for name, (rows, nulls, distinct) in want.items():
+            assert (got[name].RowCount, got[name].NullCount) == (rows, nulls)
+            assert abs(got[name].ApproxDistinctValues - distinct) <= 0.05 * distinct, name
+
+    root = f"{jobs.work_root(spark, landing)}/statistics"
+    days = lambda: {(r[0], r[1]) for r in spark.read.option("basePath", root).parquet(f"{root}/sales_orders")
+                    .select(F.input_file_name(), "FilePathDate").collect()}
+    check()
+    before = days()
+    land_day(spark, landing)
+    check()
+    assert before < days() and {day for _, day in days() - before} == {NEW_DAY}
+
+
 def land_extract(spark, landing: str, day: dt.date, supplier: int) -> None:
     """Land a made-up extract that changes one supplier."""
     feed = spark.read.parquet(f"{landing}/supplier_changes.parquet")

@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from dimloom.functions.dates import day_folder
+from dimloom.operators.chains import chain_ends
 from dimloom.operators.history import as_of_lookup, with_validity
 from dimloom.operators.keys import assign_keys
 from dimloom.operators.latest import latest_per_key
 from dimloom.operators.lookups import lookup
-from dimloom.operators.profile import profile_columns
+from dimloom.operators.profile import content_digest, profile_columns
 
 D = dt.date
 
@@ -70,6 +71,46 @@ def test_as_of_lookup(spark):
         assert sorted((r.key for r in out if r.line == i), key=lambda k: (k is not None, k)) == want
 
 
+def test_as_of_lookup_with_a_busy_member(spark):
+    # Member 1 changes several times a day; some versions end before they start, a few overlap, the last stays open.
+    start = D(2015, 1, 1).toordinal()
+    spans = [(k, 1, start + k // 3, start + k // 3 + k % 4 - 1) for k in range(3000)]
+    spans += [(3000, 1, start + 1000, D(2099, 1, 1).toordinal()), (3001, 2, start, D(2099, 1, 1).toordinal())]
+    hist = spark.createDataFrame([(k, m, D.fromordinal(a), D.fromordinal(b)) for k, m, a, b in spans],
+                                 "SupplierKey bigint, SupplierID bigint, ValidFromDate date, ValidToDate date")
+    days = [(i, i % 3, start - 5 + i) for i in range(1200)]
+    facts = spark.createDataFrame([(i, m, D.fromordinal(d)) for i, m, d in days], "line bigint, sid bigint, at date")
+    out = as_of_lookup(facts, hist, "sid", "at", "SupplierID", {"SupplierKey": "key"})
+    want = []
+    for i, m, d in days:
+        keys = [k for k, member, a, b in spans if member == m and a <= d <= b]
+        want += [(i, k) for k in keys or [None]]
+    order = lambda pair: (pair[0], pair[1] is not None, pair[1] or 0)
+    assert sorted(((r.line, r.key) for r in out.collect()), key=order) == sorted(want, key=order)
+
+
+def test_chains_end_at_their_last_node_or_in_the_smallest_of_a_cycle(spark):
+    long = [(i, i + 1) for i in range(100, 160)]
+    cases = {1: (1, 1), 2: (1, 1), 3: (2, 1), 4: (999, 4), 5: (None, 5), 6: (4, 4),
+             12: (11, 10), 11: (10, 10), 10: (12, 10), 20: (12, 10), 160: (161, 160)}
+    ring = {i: 200 + (i - 199) % 37 for i in range(200, 237)}
+    rows = long + [(k, t) for k, (t, _) in cases.items()] + list(ring.items())
+    want = {k: e for k, (_, e) in cases.items()} | {i: 160 for i, _ in long} | {i: 200 for i in ring}
+    out = chain_ends(spark.createDataFrame(rows, "id bigint, to bigint"), "id", "to", "last")
+    assert {r.id: r["last"] for r in out.collect()} == want and out.count() == len(rows)
+    assert chain_ends(spark.createDataFrame([], "id bigint, to bigint"), "id", "to", "last").count() == 0
+
+
+def test_content_digests_see_every_change_but_no_order(spark):
+    def digest(rows):
+        df = spark.createDataFrame(rows, "a string, b string").repartition(3)
+        return df.agg(content_digest(df.columns)).first()[0]
+    rows = [("x", "y"), ("x", "y"), (None, "z"), ("", None)]
+    assert digest(rows) == digest(rows[::-1])
+    others = [rows[1:], [("x", "Y"), *rows[1:]], [*rows[:2], ("z", None), rows[3]], [*rows[:3], (None, None)], []]
+    assert len({digest(rows), *map(digest, others)}) == 1 + len(others)
+
+
 def test_lookup_keeps_rows_with_repeated_and_null_keys(spark):
     base = spark.createDataFrame([(1,), (2,), (None,), (2,)], "k bigint")
     table = spark.createDataFrame([(2, "b"), (2, "b"), (3, "c")], "k bigint, v string")

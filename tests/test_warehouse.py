@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import duck
 from dimloom.plans import jobs
 from dimloom.plans.warehouse import Warehouse
-from dimloom.sources import lake
+from dimloom.sources import export, lake
 from dimloom.sources.landing import Landing, StagedExtracts
 
 
@@ -116,6 +116,17 @@ def test_export_copies_read_back_equal(spark, small_dir):
     assert len(out) == 12
 
 
+def test_a_copy_with_a_changed_value_fails(spark, tmp_path):
+    table = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, name string")
+    written = export.copy_table(table, f"{tmp_path}/copy")
+    assert export.check_copy(spark, f"{tmp_path}/copy", table.schema, written) == 2
+    changed = {"value": [(1, "a"), (2, "b")], "repeat": [(1, "a"), (1, "a")]}
+    for name, rows in changed.items():
+        spark.createDataFrame(rows, table.schema).write.parquet(f"{tmp_path}/{name}")
+        with pytest.raises(export.CopyDiffersError):
+            export.check_copy(spark, f"{tmp_path}/{name}", table.schema, written)
+
+
 def test_approximate_customers_within_five_percent(spark, small_dir):
     con = duck(small_dir)
     exact = {}
