@@ -129,6 +129,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uncontaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that contain benchmark items."""
-    leaks = contaminated(documents, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
+    """Drop the documents that contain benchmark items; a hash of the text stands in for a missing id."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    leaks = (contaminated(documents.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+             .select(F.col("doc_id").alias("leaky")).distinct())
+    return documents.join(leaks, key == leaks["leaky"], "left_anti")

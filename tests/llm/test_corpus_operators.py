@@ -64,6 +64,17 @@ def test_copies_with_regular_edits_are_found(spark):
         assert {(r.doc_id, r.item_id) for r in found} == {(100 * i + step, i) for i in items}
 
 
+def test_leaks_without_an_id_go_and_clean_documents_stay(spark, tmp_path):
+    item = " ".join(sentence(30, 900))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(None, item), (None, "clean and short"), (None, None), (1, f"before {item} after"), (2, " ".join(sentence(50, 901))),
+             (2, " ".join(sentence(50, 901)))]
+    documents = spark.createDataFrame([(i, text, "own") for i, text in texts], "doc_id long, text string, leaky string")
+    kept = uncontaminated(spark, documents, str(tmp_path))
+    assert kept.columns == documents.columns
+    assert Counter(tuple(r) for r in kept.collect()) == Counter((i, text, "own") for i, text in texts if item not in (text or ""))
+
+
 def test_alignment_against_a_full_table():
     random = np.random.default_rng(3)
     for _ in range(40):
