@@ -107,3 +107,13 @@ def test_overlaps_match_set_intersections():
     block = similar_sets.Block(list(range(6)), list(range(6)), [len(x) for x in sets], sets)
     found = block.overlaps()
     assert all(found[i, j] == len(np.intersect1d(sets[i], sets[j])) for i in range(6) for j in range(6) if i != j)
+
+
+def test_only_texts_with_repeated_lines_are_exchanged(spark):
+    line = "one line of seven words comes twice"
+    rows = [(1, f"{line}\nfirst"), (2, f"{line}\nsecond"), (3, "alone"), (4, None), (None, line)]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {
+        (1, f"{line}\nfirst", 0), (2, "second", 1), (3, "alone", 0), (4, None, 0), (None, line, 0)}
+    plan = found._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Join" not in plan.children().head().toString()
