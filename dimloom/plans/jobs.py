@@ -337,7 +337,7 @@ def orders_on_date(spark: SparkSession, landing_dir: str, day: dt.date = SAMPLE_
 
 def orders_in_folder(spark: SparkSession, landing_dir: str, day: dt.date = SAMPLE_ORDER_DAY) -> DataFrame:
     """Orders of one landing folder per order year, reading only that folder."""
-    folder = staged(spark, landing_dir).orders(F.col("FilePathDate") == F.lit(day))
+    folder = staged(spark, landing_dir).read_staged("sales_orders").where(F.col("FilePathDate") == F.lit(day))
     return reports.orders_in_folder(folder)
 
 

@@ -384,6 +384,10 @@ class Warehouse:
         todo = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
         todo = [d for d in todo if d not in done]
         finished = []
+        if todo:
+            # All chunks together read every day, so each opens only its own folders.
+            for table in self.staged.TABLES:
+                self.staged.ensure(table)
         for i in range(0, len(todo), days_per_job):
             chunk = todo[i:i + days_per_job]
             span = F.col("FilePathDate").between(F.lit(chunk[0]), F.lit(chunk[-1]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import duck
 from dimloom.plans import jobs
 from dimloom.plans.warehouse import Warehouse
-from dimloom.sources import export, lake
+from dimloom.sources import export, fs, lake
 from dimloom.sources.landing import Landing, StagedExtracts
 
 
@@ -144,3 +144,15 @@ def test_approximate_customers_within_five_percent(spark, small_dir):
            for r in jobs.approx_distinct_customers_by_territory(spark, small_dir).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_a_daily_load_stages_no_other_days(spark, small_dir):
+    wh = fresh(spark, small_dir)
+    day = F.col("FilePathDate") == dt.date(2021, 4, 19)
+    wh.load_day(dt.date(2021, 4, 19), "daily")
+    assert not fs.exists(spark, wh.staged.path("sales_order_lines"))
+    before = wh.staged.lines(day)
+    wh.staged.ensure("sales_order_lines")
+    after = wh.staged.lines(day)
+    assert sorted(map(repr, before.collect())) == sorted(map(repr, after.collect())) and before.count()
+    assert all("/batch=" in r[0] for r in after.select(F.input_file_name()).distinct().collect())
