@@ -11,12 +11,14 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
 
     Rows equal in key and version are copies of one row, so any of them is
     the answer and the result does not depend on load order or repeats.
-    ``max_by`` is a mergeable aggregate: each task keeps one candidate per key
-    before the shuffle, so a key sent many times costs one row per task.
     Ties on ``version`` are broken by the whole row, which keeps the choice
     deterministic even when copies differ.
+
+    Most records come once, so comparing them before the shuffle would sort
+    every whole row twice for nothing. Rows are dealt by ranges of ``key``
+    first and stay in that order: each task returns its keys sorted.
     """
-    cols = df.columns
-    return (df.groupBy(key)
-            .agg(F.max_by(F.struct(*cols), F.struct(F.col(version), F.struct(*cols))).alias("_r"))
-            .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
+    others = [c for c in df.columns if c not in (key, version)]
+    latest = F.max(F.struct(version, *others)).alias("_r")
+    return (df.repartitionByRange(key).groupBy(key).agg(latest)
+            .select(*[key if c == key else F.col(f"_r.{c}").alias(c) for c in df.columns]).sortWithinPartitions(key))

@@ -31,7 +31,7 @@ def upsert(spark: SparkSession, table_path: str, incoming: DataFrame, key: str,
         merged = previous.unionByName(incoming)
     current = latest_per_key(merged, key, version)
     number = (snapshots[-1] + 1) if snapshots else 1
-    lake.write_batch(current, table_path, number, incoming.schema, sort_by=key, note=note)
+    lake.write_batch(current, table_path, number, incoming.schema, note=note)
     return read_current(spark, table_path, incoming.schema)
 
 
