@@ -80,11 +80,18 @@ def daily_vs_initial(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def repeated_order_lines(lines: DataFrame) -> DataFrame:
-    return (lines.groupBy("order_line_id")
+    """Order lines that landed more than once, with their copies, versions and folders.
+
+    Most lines land once: a count by id finds the others, so distinct versions
+    and folders are counted over repeated lines only.
+    """
+    repeated = (lines.groupBy(F.col("order_line_id").alias("_id")).agg(F.count(F.lit(1)).alias("_copies"))
+                .where("_copies >= 2").select("_id"))
+    rows = lines.select("order_line_id", "last_edited_when", "source_file")
+    return (rows.join(repeated, F.col("order_line_id").eqNullSafe(F.col("_id")), "left_semi").groupBy("order_line_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("copies"),
                  F.count_distinct("last_edited_when").cast("bigint").alias("versions"),
-                 F.count_distinct("source_file").cast("bigint").alias("folders"))
-            .where(F.col("copies") >= 2))
+                 F.count_distinct("source_file").cast("bigint").alias("folders")))
 
 
 def late_arriving_orders(orders: DataFrame) -> DataFrame:

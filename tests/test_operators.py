@@ -13,6 +13,7 @@ from dimloom.operators.keys import assign_keys
 from dimloom.operators.latest import latest_per_key
 from dimloom.operators.lookups import lookup
 from dimloom.operators.profile import content_digest, profile_columns
+from dimloom.plans.audits import repeated_order_lines
 
 D = dt.date
 
@@ -163,3 +164,20 @@ def test_keys_with_one_hot_leading_value(spark):
 def test_day_folders(spark):
     days = spark.createDataFrame([(D(2021, 4, 8),), (None,)], "day date")
     assert [r[0] for r in days.select(day_folder("day")).collect()] == ["2021/04/08", None]
+
+
+def test_latest_per_key_shuffles_whole_rows_once(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "c"), (None, 1, None), (2, None, "d")], "id int, v int, t string")
+    latest = latest_per_key(df, "id", "v")
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert {tuple(r) for r in latest.collect()} == {(1, 2, "c"), (None, 1, None), (2, None, "d")}
+
+
+def test_versions_are_counted_over_repeated_lines_only(spark):
+    rows = [(1, "2021-01-01", "a"), (1, "2021-01-02", "a"), (2, "2021-01-01", "a"), (None, None, "a"), (None, None, "b")]
+    lines = spark.createDataFrame(rows, "order_line_id long, last_edited_when string, source_file string")
+    found = repeated_order_lines(lines)
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 2, 1), (None, 2, 0, 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Expand"):]
