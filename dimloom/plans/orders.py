@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: Months that a forecast looks back on, and months that it covers.
 HISTORY_MONTHS, FORECAST_MONTHS = 12, 3
+#: Pairs of items that one task lists.
+TASK_PAIRS = 1 << 21
 
 
 def fulfilment(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -40,8 +42,11 @@ def bought_together(lines: DataFrame, orders: DataFrame, stock_items: DataFrame)
     held = (lines.select("order_id", "stock_item_id").distinct()
             .join(orders.select("order_id"), "order_id", "left_semi")
             .join(stock_items.select("stock_item_id"), "stock_item_id", "left_semi"))
-    baskets = float(held.select("order_id").distinct().count())
+    sizes = held.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"))
+    baskets, listed = sizes.agg(F.count(F.lit(1)), F.sum(F.col("items") * (F.col("items") - 1) / 2)).first()
     sold = held.groupBy("stock_item_id").agg(F.count(F.lit(1)).cast("double").alias("orders"))
+    # Tasks follow the number of pairs, which the bytes of the orders do not tell.
+    held = held.repartition(int((listed or 0) // TASK_PAIRS) + 1, "order_id")
     other = held.select("order_id", F.col("stock_item_id").alias("other_id"))
     pairs = (held.join(other, "order_id").where("stock_item_id < other_id")
              .groupBy("stock_item_id", "other_id").agg(F.count(F.lit(1)).alias("together")))
@@ -49,7 +54,7 @@ def bought_together(lines: DataFrame, orders: DataFrame, stock_items: DataFrame)
     return pairs.join(sold, "stock_item_id").join(others, "other_id").select(
         F.col("stock_item_id").alias("StockItemID"), F.col("other_id").alias("OtherStockItemID"),
         F.col("together").alias("OrdersTogether"),
-        (F.col("together") * F.lit(baskets) / (F.col("orders") * F.col("other_orders"))).alias("Lift"))
+        (F.col("together") * F.lit(float(baskets)) / (F.col("orders") * F.col("other_orders"))).alias("Lift"))
 
 
 def demand_forecast(lines: DataFrame, orders: DataFrame, stock_items: DataFrame, first: dt.date) -> DataFrame:

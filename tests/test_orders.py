@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from dimloom.plans import jobs
+from dimloom.plans import jobs, orders
 from dimloom.plans.orders import demand_forecast
 
 
@@ -35,3 +35,14 @@ def test_forecast_ignores_later_orders(spark):
              for r in demand_forecast(lines, orders, items, dt.date(2021, 9, 1)).collect()}
     assert found == {(1, 9): (10.0, 0), (1, 10): (10.0, 1000), (1, 11): (10.0, 0),
                      (2, 9): (0.0, 0), (2, 10): (0.0, 0), (2, 11): (0.0, 0)}
+
+
+def test_pairs_of_items_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(orders, "TASK_PAIRS", 1)
+    lines = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 2), (9, 1)], "order_id long, stock_item_id long")
+    known = spark.createDataFrame([(1,), (2,), (3,)], "order_id long")
+    items = spark.createDataFrame([(1,), (2,), (3,)], "stock_item_id long")
+    found = orders.bought_together(lines, known, items)
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 2, 1.0), (1, 3, 1, 1.0), (2, 3, 1, 1.0)}
+    assert "hashpartitioning(order_id" in found._jdf.queryExecution().executedPlan().toString()
+    assert "RepartitionByExpression [order_id" in found._jdf.queryExecution().optimizedPlan().toString()
