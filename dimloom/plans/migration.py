@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dimloom.functions.dates import date_key
 from dimloom.functions.paths import ORDERS_FOLDER_MARKER, folder_date, glob_regex
 from dimloom.operators.lookups import lookup
+from dimloom.operators.profile import content_digest
 from dimloom.plans.facts import FACT_COLUMNS, FACT_SCHEMA, PATH_DATE
 from dimloom.sources import fs, lake
 
@@ -40,19 +41,23 @@ def daily_rows(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def full_rows(spark: SparkSession, root: str, orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def full_rows(spark: SparkSession, root: str, orders: DataFrame, dim_customer: DataFrame,
+              only: DataFrame | None = None) -> DataFrame:
     """Rows of the full load with the day on which each one's order row landed.
 
     An order that landed several times has that many equal rows for a line;
     they are dealt out over its days. A row whose order is unknown keeps a
-    null day.
+    null day. ``only`` limits the rows to its values of ``OrderID``.
     """
     if not fs.exists(spark, f"{root}/initial"):
         return spark.createDataFrame([], FACT_SCHEMA).withColumn(PATH_DATE, F.lit(None).cast("date"))
+    loaded = _read(spark, root, FULL_LOAD)
+    if only is not None:
+        loaded, orders = _of_orders(loaded, "OrderID", only), _of_orders(orders, "order_id", only)
     landed = lookup(orders, dim_customer, "customer_id", "CustomerID", {"CustomerKey": "_customer"})
     days = (landed.groupBy(F.col("order_id").alias("_order"), date_key("order_date").alias("_date"), "_customer")
             .agg(F.sort_array(F.collect_list(folder_date("source_file", ORDERS_FOLDER_MARKER))).alias("_days")))
-    rows = _read(spark, root, FULL_LOAD).groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = loaded.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     own = ((F.col("OrderID") == F.col("_order")) & F.col("OrderDateKey").eqNullSafe(F.col("_date"))
            & F.col("CustomerKey").eqNullSafe(F.col("_customer")))
     return (rows.join(days, own, "left")
@@ -60,22 +65,38 @@ def full_rows(spark: SparkSession, root: str, orders: DataFrame, dim_customer: D
             .select(*FACT_COLUMNS, F.get("_days", (F.col("_copy") % F.size("_days")).cast("int")).alias(PATH_DATE)))
 
 
+def _of_orders(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose order is one of ``wanted``."""
+    ids = wanted.select(F.col("OrderID").alias("_wanted")).distinct()
+    return rows.join(ids, F.col(column).eqNullSafe(F.col("_wanted")), "left_semi")
+
+
+def _contents(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and a digest of them, in one pass without a shuffle."""
+    found = rows.agg(F.count(F.lit(1)), content_digest(FACT_COLUMNS)).first()
+    return found[0], int(found[1])
+
+
 def migrate(spark: SparkSession, old_root: str, orders: DataFrame, dim_customer: DataFrame, target: str) -> DataFrame:
     """Write the single-layout fact at ``target`` and return it; fail if it lost or doubled rows.
 
     ``orders`` are the landed order rows and ``dim_customer`` the customer
-    dimension that the full load took its keys from.
+    dimension that the full load took its keys from. Daily loads are compared
+    with the full load's rows of their own orders only, and what was written is
+    checked by row counts and digests.
     """
-    full = full_rows(spark, old_root, orders, dim_customer)
     daily = daily_rows(spark, old_root)
-    lake.write_table(full.union(daily.exceptAll(full)), target, partition_by=PATH_DATE,
-                     range_by=[PATH_DATE, "OrderID"])
+    full = full_rows(spark, old_root, orders, dim_customer)
+    added = daily.exceptAll(full_rows(spark, old_root, orders, dim_customer, daily))
+    lake.write_table(full.union(added), target, partition_by=PATH_DATE, range_by=[PATH_DATE, "OrderID"])
     written = lake.read_table(spark, target, full.schema)
+    expected = [(0, 0)]
     old = daily.select(FACT_COLUMNS)
     if fs.exists(spark, f"{old_root}/initial"):
         loaded = _read(spark, old_root, FULL_LOAD).select(FACT_COLUMNS)
-        old = loaded.union(old.exceptAll(loaded))
-    moved = written.select(FACT_COLUMNS)
-    if not (old.exceptAll(moved).isEmpty() and moved.exceptAll(old).isEmpty()):
+        expected.append(_contents(loaded))
+        old = old.exceptAll(_of_orders(loaded, "OrderID", old))
+    expected.append(_contents(old))
+    if _contents(written) != tuple(map(sum, zip(*expected, strict=True))):
         raise ValueError(f"the fact at {target} does not hold the rows of {old_root}")
     return written
