@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from dimloom.llm import similar_sets
+from dimloom.llm import line_dedup, similar_sets, tables
 from dimloom.llm.components import components
 from dimloom.llm.document_groups import one_of_each_group, similar_documents
 from dimloom.llm.line_dedup import drop_repeated_lines, without_repeated_lines
@@ -117,3 +117,26 @@ def test_only_texts_with_repeated_lines_are_exchanged(spark):
         (1, f"{line}\nfirst", 0), (2, "second", 1), (3, "alone", 0), (4, None, 0), (None, line, 0)}
     plan = found._jdf.queryExecution().optimizedPlan()
     assert plan.nodeName() == "Union" and "Join" not in plan.children().head().toString()
+
+
+def test_columns_of_one_set_alone_are_not_exchanged(spark):
+    columns = [np.array(x, np.int64) << 10 for x in ([1, 2, 3], [3, 4], [5])]
+    sets = spark.createDataFrame([(bytearray(x.tobytes()), i, 10) for i, x in enumerate(columns)],
+                                 "columns binary, set_id long, size int")
+    assert {tuple(r) for r in similar_sets.shared_columns(sets).collect()} == {(3 << 10, 0, 10), (3 << 10, 1, 10)}
+
+
+@pytest.mark.parametrize("full", [False, True])
+def test_texts_lose_lines_where_they_are(spark, monkeypatch, full):
+    """A full filter mistakes all lines for repeated ones; texts still lose only those that are."""
+    if full:
+        bits = np.full((tables.PARTS, tables.PART_BITS // 8), 255, np.uint8)
+        monkeypatch.setattr(line_dedup, "wide_filter", lambda *_: bits)
+    own = [f"line {i} is met in its own text only" for i in range(60)]
+    rows = [(i, f"{x}\nthis one comes in every text\nend {i}") for i, x in enumerate(own)]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(0, rows[0][1], 0)} | {
+        (i, f"{x}\nend {i}", 1) for i, x in enumerate(own) if i}
+    exchanged = found._jdf.queryExecution().optimizedPlan().children().last()
+    joined = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, exchanged).count()
+    assert joined == (len(rows) if full else 0)
