@@ -17,6 +17,7 @@ from dimloom.schemas import struct
 from dimloom.functions.dates import date_key
 from dimloom.operators.history import as_of_lookup
 from dimloom.operators.lookups import lookup
+from dimloom.sources.lake import write_parallelism
 
 FACT_SCHEMA = struct(
     "CustomerKey bigint, OrderDateKey int, StockItemKey bigint, SupplierKey bigint, OrderID bigint, "
@@ -26,6 +27,21 @@ PATH_DATE = "SalesOrderPathDate"
 #: Columns of the landed rows from which the fact is made.
 LINE_COLUMNS = ["order_line_id", "order_id", "stock_item_id", "quantity", "unit_price"]
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date"]
+#: Landed rows that one task pairs and groups by order.
+TASK_ROWS = 1 << 20
+
+
+def dealt_by_order(rows: DataFrame, landed: int) -> DataFrame:
+    """Deal lines or orders to tasks by order, in as many parts as all ``landed`` rows of both tables need.
+
+    Shuffled rows are packed so tightly that tasks which Spark sizes by bytes
+    would sort and group many millions of them at once. Few rows stay as they
+    are: Spark gives each core its part of them.
+    """
+    tasks = -(-landed // TASK_ROWS)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(max(tasks, write_parallelism(rows.sparkSession)), "order_id")
 
 
 def order_pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -360,9 +360,11 @@ def month_end_sales_reports(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The monthly sales report as it stood at every past month end, to show how late files changed it."""
     src = landing(spark, landing_dir)
     lines, sales_orders = src.with_folder_date("sales_order_lines"), src.with_folder_date("sales_orders")
-    last = lines.select("FilePathDate").union(sales_orders.select("FilePathDate")).agg(F.max("FilePathDate")).first()[0]
+    last, landed = (lines.select("FilePathDate").union(sales_orders.select("FilePathDate"))
+                    .agg(F.max("FilePathDate"), F.count(F.lit(1))).first())
+    pairs = facts.order_pairs(*[facts.dealt_by_order(x, landed) for x in (lines, sales_orders)])
     dates = warehouse(spark, landing_dir, "initial").date_dimension()
-    return reports.month_end_reports(facts.order_pairs(lines, sales_orders), dates, last)
+    return reports.month_end_reports(pairs, dates, last)
 
 
 def sales_by_paying_customer(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimloom.plans import jobs
+from dimloom.plans import facts, jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIRING_NODES = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -32,3 +32,13 @@ def test_as_of_join_has_equality_and_range(spark, small_dir):
 def test_date_filter_is_pushed_to_the_scan(spark, small_dir):
     plan = plan_of(jobs.orders_on_date(spark, small_dir))
     assert "PushedFilters: [IsNotNull(order_date), EqualTo(order_date," in plan
+
+
+def test_month_end_reports_take_more_tasks_for_more_rows(spark, small_dir, monkeypatch):
+    expected = jobs.month_end_sales_reports(spark, small_dir).collect()
+    landed = sum(jobs.landing(spark, small_dir).table(t).count() for t in ("sales_order_lines", "sales_orders"))
+    monkeypatch.setattr(facts, "TASK_ROWS", landed // 20)
+    found = jobs.month_end_sales_reports(spark, small_dir)
+    tasks = -(-landed // facts.TASK_ROWS)
+    assert tasks >= 20 and plan_of(found).count(f", {tasks}), REPARTITION_BY_NUM") == 2
+    assert found.collect() == expected
