@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dimloom.llm import line_dedup, similar_sets, tables
@@ -126,6 +127,18 @@ def test_columns_of_one_set_alone_are_not_exchanged(spark):
     assert {tuple(r) for r in similar_sets.shared_columns(sets).collect()} == {(3 << 10, 0, 10), (3 << 10, 1, 10)}
 
 
+def test_near_copies_do_not_list_all_their_pairs():
+    """Thirty sets that share all of ten columns are tied by 29 pairs, and no other pair follows."""
+    columns, sets = np.repeat(np.arange(10), 30), np.tile(np.arange(30), 10)
+    rows = pa.record_batch([pa.array(x) for x in (columns, sets, np.full(300, 40), np.full(300, 10))],
+                           ["column", "set_id", "size", "matches"])
+    lists = [x.select(["width", "lists", "counts"]) for x in similar_sets._column_rows(iter([rows]), 32)]
+    tied = pa.Table.from_batches(similar_sets._shared_columns(iter(lists))).to_pylist()
+    assert [(x["a"], x["b"], x["shared"]) for x in tied] == [(0, i, 10) for i in range(1, 30)]
+    nothing = np.zeros((tables.PARTS, 8), np.uint8)
+    assert not sum(map(len, similar_sets._shared_columns(iter(lists), nothing, nothing)))
+
+
 @pytest.mark.parametrize("full", [False, True])
 def test_texts_lose_lines_where_they_are(spark, monkeypatch, full):
     """A full filter mistakes all lines for repeated ones; texts still lose only those that are."""
